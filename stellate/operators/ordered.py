@@ -14,14 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def running_totals(df: DataFrame, keys: list[str], bucket: str, order_by: list[str], value: str,
                    count_name: str = "running_count", sum_name: str = "running_sum") -> DataFrame:
     """Per key, the running row count and running sum of ``value`` in ``order_by`` order.
@@ -120,3 +112,20 @@ def ntile_of_rank(rank: Column, total: Column, n: int) -> Column:
     big = r * (q + 1)
     return F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1) \
         .otherwise(r + F.floor((rank - 1 - big) / q) + 1).cast("int")
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, bucket_col: str, out: str) -> DataFrame:
+    """For every row, the greatest ``value_col`` of the rows before it in ``order_col`` order (null if none).
+
+    Rows are cut into buckets of ``bucket_col`` (non-decreasing in the
+    order); each bucket runs its own window, and the maxima of earlier
+    buckets come from a window over the per-bucket maxima, which hold one
+    row per bucket.
+    """
+    inner = Window.partitionBy(bucket_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("__local_max", F.max(value_col).over(inner))
+    per_bucket = df.groupBy(bucket_col).agg(F.max(value_col).alias("__bucket_max"))
+    earlier = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(F.col(bucket_col).alias("__b"), F.max("__bucket_max").over(earlier).alias("__prev"))
+    joined = local.join(offsets, local[bucket_col] == offsets["__b"], "inner")
+    return joined.withColumn(out, F.greatest("__local_max", "__prev")).drop("__local_max", "__b", "__prev")
