@@ -129,3 +129,27 @@ def max_before(df: DataFrame, order_col: str, value_col: str, bucket_col: str, o
     offsets = per_bucket.select(F.col(bucket_col).alias("__b"), F.max("__bucket_max").over(earlier).alias("__prev"))
     joined = local.join(offsets, local[bucket_col] == offsets["__b"], "inner")
     return joined.withColumn(out, F.greatest("__local_max", "__prev")).drop("__local_max", "__b", "__prev")
+
+
+def neighbour_times(df: DataFrame, keys: list[str], order_by: list[str], time_col: str, bucket: str,
+                    prev_name: str = "prev_time", next_name: str = "next_time") -> DataFrame:
+    """For every row, the ``time_col`` of the previous and next row of its key in ``order_by`` order.
+
+    ``order_by`` starts with the time and is unique within a key; ``bucket``
+    is a coarser, non-decreasing function of the time.  Neighbours inside a
+    bucket come from a (key, bucket) window, across buckets from a window
+    over per-bucket first and last times.
+    """
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order_by)
+    local = df.withColumns({"__p": F.lag(time_col).over(inner), "__n": F.lead(time_col).over(inner)})
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    edges = df.groupBy(*keys, bucket).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"))
+    edges = edges.select(*[F.col(c).alias(f"__e_{c}") for c in keys + [bucket]],
+                         F.lag("__last").over(across).alias("__bp"), F.lead("__first").over(across).alias("__bn"))
+    cond = None
+    for c in keys + [bucket]:
+        e = local[c].eqNullSafe(edges[f"__e_{c}"])
+        cond = e if cond is None else cond & e
+    joined = local.join(edges, cond, "inner")
+    return joined.select(*df.columns, F.coalesce("__p", "__bp").alias(prev_name),
+                         F.coalesce("__n", "__bn").alias(next_name))

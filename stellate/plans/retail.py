@@ -227,6 +227,22 @@ def build_sales_view(transactions: DataFrame, customers: DataFrame, products: Da
         "product_name", "category", ts.alias("transaction_date"), *date_attributes(ts))
 
 
+def build_keyed_sales_staging(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every raw sales line (none dropped) with customer, product and date keys and the list price."""
+    joined = _with_lookups(transactions, customers, products, False, False)
+    return joined.select(*transactions.columns, "customer_key", "product_key", "transaction_price",
+                         date_key(parse_sale_time(F.col("Timestamp"))).alias("date_key"))
+
+
+def build_fact_from_keyed_staging(keyed: DataFrame) -> DataFrame:
+    """The snowflake fact from keyed sales staging: first line per transaction, measures computed."""
+    first = keep_first(keyed, ["TransactionID"], ["_ord"])
+    return first.select(
+        transaction_key(F.col("TransactionID")).alias("transaction_key"),
+        F.col("TransactionID").alias("transaction_id"), F.col("Quantity").alias("quantity"), "transaction_price",
+        (F.col("Quantity") * F.col("transaction_price")).alias("sales"), "product_key", "customer_key", "date_key")
+
+
 # ---------------------------------------------------------------- jobs over a source folder
 
 def retail_dim_product(spark: SparkSession, root: str) -> DataFrame:
