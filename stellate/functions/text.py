@@ -40,9 +40,17 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
 
 
+# Unicode case folding beyond lower case: sharp s (both cases) folds to "ss"
+# and Greek final sigma to sigma.
+FOLD_EXPANSIONS = [("ß", "ss"), ("ẞ", "ss"), ("ς", "σ")]
+
+
 def fold_case(c: Column) -> Column:
-    """Case-fold text (lower case of the upper case, so that e.g. sharp s folds to ss)."""
-    return F.lower(F.upper(c))
+    """Unicode-aware case folding: lower case plus the folding expansions lower case lacks."""
+    out = F.lower(c)
+    for src, dst in FOLD_EXPANSIONS:
+        out = F.replace(out, F.lit(src), F.lit(dst))
+    return out
 
 
 def digits_only(c: Column) -> Column:
