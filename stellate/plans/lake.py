@@ -316,3 +316,8 @@ def lake_revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("total_sale").alias("r"))
     return per_sale.groupBy("city", "year", "month").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("n").cast("long").alias("lines"), F.sum("r").alias("revenue"))
+
+
+def lake_sale_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Junction fact rows with their sale's date, customer id and the customer's city."""
+    return build_sale_lines_enriched(staging_final_frame(spark, root))

@@ -248,3 +248,40 @@ def test_approximate_reports_within_bounds(spark, small):
             target = math.ceil(p / 100 * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if x == r[f"p{p}"]]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(v))
+
+
+def test_entity_resolution_matches_union_find(spark, odd):
+    from stellate.plans import entities
+    c = bf.retail(odd)["customers"]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owners = defaultdict(list)
+    for r in c.to_dict("records"):
+        cid = r["CustomerID"]
+        if cid is None:
+            continue
+        find(cid)
+        email = (r["Email"] or "").strip().lower()
+        phone = "".join(ch for ch in (r["Phone"] or "") if ch.isdigit())
+        if email:
+            owners["e:" + email].append(cid)
+        if phone:
+            owners["p:" + phone].append(cid)
+    for ids in owners.values():
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = defaultdict(list)
+    for cid in parent:
+        groups[find(cid)].append(cid)
+    want = {cid: (min(g), len(g)) for g in groups.values() for cid in g}
+    got = {r["customer_id"]: (r["entity_id"], r["entity_size"])
+           for r in rows(entities.customer_entity_resolution(spark, odd))}
+    assert got == want
