@@ -24,15 +24,27 @@ def null_missing_tokens(df: DataFrame, columns: list[str] | None = None) -> Data
     return df.withColumns({n: null_if_missing(F.col(n)) for n in names})
 
 
+_WORD_MARK = ""
+
+
+def _title_case_by_runs(c: Column) -> Column:
+    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+    return F.array_join(cased, "")
+
+
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
     Unlike ``initcap``, a new word starts after any non-letter, so
-    ``o'neil`` gives ``O'Neil`` and ``3rd ave`` gives ``3Rd Ave``.
+    ``o'neil`` gives ``O'Neil`` and ``3rd ave`` gives ``3Rd Ave``.  Done
+    with ``initcap`` after putting a marked space behind every non-letter
+    (then removing the marks), which stays in generated code; text that
+    already holds the mark character takes the slower run-by-run form.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    marked = F.regexp_replace(c, r"(\P{L})", "$1" + _WORD_MARK + " ")
+    fast = F.regexp_replace(F.initcap(marked), _WORD_MARK + " ", "")
+    return F.when(c.contains(_WORD_MARK), _title_case_by_runs(c)).otherwise(fast)
 
 
 def strip_space(c: Column) -> Column:

@@ -14,6 +14,7 @@ def one_col(spark, values, expr, dtype="string"):
 def test_title_case_restarts_after_any_non_letter(spark):
     got = one_col(spark, ["o'neil", "anne-marie", "3rd ave", "NA", "mcDONALD", None, "élise", ""], title_case)
     assert got == ["O'Neil", "Anne-Marie", "3Rd Ave", "Na", "Mcdonald", None, "Élise", ""]
+    assert one_col(spark, ["a\ue000b c", "x\ue000 y"], title_case) == ["A\ue000B C", "X\ue000 Y"]
 
 
 def test_missing_tokens_become_null_and_other_text_is_kept(spark):
