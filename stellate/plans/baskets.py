@@ -128,3 +128,16 @@ def approx_top_products_by_units(spark: SparkSession, root: str, top: int = 20)
         F.col("e.productId").alias("product_id"), F.col("e.quantity").alias("q")).where(F.col("product_id").isNotNull())
     units = lines.groupBy("product_id").agg(F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("est_units"))
     return units.orderBy(F.col("est_units").desc(), F.col("product_id").asc()).limit(top)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+NON_BUYING_USERS_SQL = """SELECT DISTINCT u.id AS user_id FROM store_users u
+WHERE NOT EXISTS (SELECT 1 FROM store_carts c WHERE c.userId = u.id)"""
+
+UNSOLD_PRODUCTS_SQL = """WITH sold AS (
+  SELECT DISTINCT e.productId AS pid FROM (SELECT unnest(products) AS e FROM store_carts) WHERE e.productId IS NOT NULL
+)
+SELECT id AS product_id, count(DISTINCT title) AS titles FROM store_products
+WHERE NOT EXISTS (SELECT 1 FROM sold WHERE sold.pid = store_products.id)
+GROUP BY id"""

@@ -321,3 +321,14 @@ def lake_revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
 def lake_sale_lines(spark: SparkSession, root: str) -> DataFrame:
     """Junction fact rows with their sale's date, customer id and the customer's city."""
     return build_sale_lines_enriched(staging_final_frame(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+PRODUCTS_CLEAN_SQL = """SELECT id, title, description, category, price, image, rating.rate AS rate, rating."count" AS "count"
+FROM store_products"""
+
+USERS_CLEAN_SQL = """SELECT id, email, username, password, phone, name.firstname AS firstname, name.lastname AS lastname,
+       address.city AS city, address.street AS street, address."number" AS "number", address.zipcode AS zipcode,
+       address.geolocation.lat AS geolocation_lat, address.geolocation.long AS geolocation_long
+FROM store_users"""

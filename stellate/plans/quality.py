@@ -177,3 +177,31 @@ def users_coercion_report(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("long").alias("field"), F.col("address.geolocation.long").alias("value"))))
     long = users.select("id", cells.alias("c")).select("id", "c.field", "c.value")
     return long.where(F.col("value").isNotNull() & ~is_decimal_text(F.col("value")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _reference_check_sql(link: str, child: str, parent: str) -> str:
+    return f"""SELECT '{link}' AS link, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v IS NOT NULL AND p IS NULL) AS orphans,
+       count(DISTINCT CASE WHEN v IS NOT NULL AND p IS NULL THEN v END) AS orphan_values
+FROM ({child}) ch LEFT JOIN ({parent}) pa ON ch.v = pa.p"""
+
+
+REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join([
+    _reference_check_sql("sales_customer", "SELECT CustomerID AS v FROM shop_transactions",
+                         "SELECT DISTINCT CustomerID AS p FROM shop_customers WHERE CustomerID IS NOT NULL"),
+    _reference_check_sql("sales_product", "SELECT ProductID AS v FROM shop_transactions",
+                         "SELECT DISTINCT ProductID AS p FROM shop_products WHERE ProductID IS NOT NULL"),
+    _reference_check_sql("cart_user", "SELECT userId AS v FROM store_carts",
+                         "SELECT DISTINCT id AS p FROM store_users WHERE id IS NOT NULL"),
+    _reference_check_sql("cart_line_product", "SELECT e.productId AS v FROM (SELECT unnest(products) AS e FROM store_carts)",
+                         "SELECT DISTINCT id AS p FROM store_products WHERE id IS NOT NULL"),
+])
+
+COORDINATE_COERCION_FAILURES_SQL = """SELECT id, field, value FROM (
+  SELECT id, 'lat' AS field, address.geolocation.lat AS value FROM store_users
+  UNION ALL
+  SELECT id, 'long' AS field, address.geolocation.long AS value FROM store_users
+) WHERE value IS NOT NULL
+  AND NOT regexp_full_match(value, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')"""

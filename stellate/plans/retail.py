@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from stellate.functions import is_weekend, parse_sale_time, surrogate_key
+from stellate.functions import is_weekend, parse_sale_time, sql_text, surrogate_key
 from stellate.functions.timeparse import half_year
 from stellate.operators import keep_first, lookup
 from stellate.sources import read_retail
@@ -282,3 +282,81 @@ def snowflake_fact_transaction(spark: SparkSession, root: str) -> DataFrame:
 def sales_view(spark: SparkSession, root: str) -> DataFrame:
     t = read_retail(spark, root)
     return build_sales_view(t["transactions"], t["customers"], t["products"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_K = sql_text.key
+_CTES = sql_text.cleaned_exports()
+
+PRODUCT_DIMENSION_SQL = f"""WITH {_CTES}, f AS (
+  SELECT *, row_number() OVER (PARTITION BY ProductID, ProductName ORDER BY _ord) AS rn FROM p
+)
+SELECT {_K('dim_product', 'ProductID', 'ProductName')} AS product_key, ProductID AS product_id,
+       ProductName AS product_name, Category AS category, Price AS price
+FROM f WHERE rn = 1"""
+
+STAR_CUSTOMER_DIMENSION_SQL = f"""WITH {_CTES}, f AS (
+  SELECT *, row_number() OVER (PARTITION BY CustomerID, FirstName, LastName ORDER BY _ord) AS rn FROM c
+)
+SELECT {_K('dim_customer', 'CustomerID', 'FirstName', 'LastName')} AS customer_key, CustomerID AS customer_id,
+       FirstName AS first_name, LastName AS last_name, Email AS email, Phone AS phone_number, Address AS address,
+       City AS city, Country AS country, Age AS age, Gender AS gender
+FROM f WHERE rn = 1"""
+
+COUNTRY_DIMENSION_SQL = f"""WITH {_CTES}, d AS (SELECT DISTINCT Country AS country FROM c)
+SELECT {_K('dim_country', 'country')} AS country_key, country FROM d"""
+
+CITY_DIMENSION_SQL = f"""WITH {_CTES}, d AS (SELECT DISTINCT City AS city, Country AS country FROM c)
+SELECT {_K('dim_city', 'city', 'country')} AS city_key, city, country,
+       CASE WHEN city IS NOT NULL AND country IS NOT NULL THEN {_K('dim_country', 'country')} END AS country_key
+FROM d"""
+
+SNOWFLAKE_CUSTOMER_DIMENSION_SQL = f"""WITH {_CTES}, f AS (
+  SELECT *, row_number() OVER (PARTITION BY CustomerID, FirstName, LastName ORDER BY _ord) AS rn FROM c
+), fc AS (
+  SELECT CustomerID, City, Country FROM (
+    SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY _ord) AS rn FROM c WHERE City IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT {_K('dim_customer', 'f.CustomerID', 'f.FirstName', 'f.LastName')} AS customer_key,
+       f.CustomerID AS customer_id, f.FirstName AS first_name, f.LastName AS last_name, f.Email AS email,
+       f.Phone AS phone_number, f.Address AS address, f.Age AS age, f.Gender AS gender,
+       CASE WHEN fc.City IS NOT NULL THEN {_K('dim_city', 'fc.City', 'fc.Country')} END AS city_key
+FROM f LEFT JOIN fc ON f.CustomerID IS NOT DISTINCT FROM fc.CustomerID
+WHERE f.rn = 1"""
+
+DATE_DIMENSION_SQL = f"""WITH {_CTES}, d AS (SELECT DISTINCT {sql_text.sale_time('Timestamp')} AS ts FROM t)
+SELECT {_K('dim_date', sql_text.timestamp_text('ts'))} AS date_key, ts AS transaction_date,
+       coalesce(dayofweek(ts) IN (0, 6), false) AS is_weekend, CAST(month(ts) AS BIGINT) AS month,
+       CAST(year(ts) AS BIGINT) AS year, CAST(quarter(ts) AS BIGINT) AS quarter,
+       CAST((month(ts) - 1) // 6 + 1 AS BIGINT) AS half_year
+FROM d"""
+
+
+def _fact_sql(capped: bool) -> str:
+    source = "(SELECT * FROM t ORDER BY _ord LIMIT 10000)" if capped else "t"
+    date_col = (f"CAST({sql_text.sale_time('tx.Timestamp')} AS DATE) AS transaction_date, " if capped else "")
+    date_key_col = ("" if capped else
+                    f", {_K('dim_date', sql_text.timestamp_text(sql_text.sale_time('tx.Timestamp')))} AS date_key")
+    return f"""WITH {_CTES}, tx AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY TransactionID ORDER BY _ord) AS rn FROM {source}) WHERE rn = 1
+), fc AS (
+  SELECT CustomerID, FirstName, LastName, 1 AS present FROM (
+    SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY _ord) AS rn FROM c) WHERE rn = 1
+), fp AS (
+  SELECT ProductID, ProductName, Price, 1 AS present FROM (
+    SELECT *, row_number() OVER (PARTITION BY ProductID ORDER BY _ord) AS rn FROM p) WHERE rn = 1
+)
+SELECT {_K('fact_transaction', 'tx.TransactionID')} AS transaction_key, tx.TransactionID AS transaction_id,
+       {date_col}tx.Quantity AS quantity, fp.Price AS transaction_price, tx.Quantity * fp.Price AS sales,
+       CASE WHEN fp.present = 1 THEN {_K('dim_product', 'fp.ProductID', 'fp.ProductName')} END AS product_key,
+       CASE WHEN fc.present = 1 THEN {_K('dim_customer', 'fc.CustomerID', 'fc.FirstName', 'fc.LastName')} END
+         AS customer_key{date_key_col}
+FROM tx
+LEFT JOIN fc ON tx.CustomerID IS NOT DISTINCT FROM fc.CustomerID
+LEFT JOIN fp ON tx.ProductID IS NOT DISTINCT FROM fp.ProductID"""
+
+
+SNOWFLAKE_FACT_SQL = _fact_sql(capped=False)
+STAR_FACT_SQL = _fact_sql(capped=True)
