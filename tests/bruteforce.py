@@ -111,3 +111,81 @@ def ntile(rank, total, n):
     if rank <= big:
         return (rank - 1) // (q + 1) + 1
     return r + (rank - 1 - big) // q + 1
+
+
+def customer_cities(root):
+    """Per CustomerID: (city, country) of its first row with a city; country None when missing."""
+    c = retail(root)["customers"]
+    out = {}
+    for r in first_rows(c[c["City"].notna()], ["CustomerID"]):
+        out[r["CustomerID"]] = (r["City"], r["Country"])
+    return out
+
+
+def sales_view(root):
+    """Snowflake fact rows with city, country, year and weekend flag of their dimension rows."""
+    cities = customer_cities(root)
+    rows = []
+    for r in snowflake_fact(root):
+        city, country = cities.get(r["customer_id"], (None, None)) if r["customer_key"] else (None, None)
+        ts = r["transaction_date"]
+        rows.append(dict(r, city=city, country=country, year=ts.year if ts else None,
+                         month=ts.month if ts else None, is_weekend=bool(ts and ts.weekday() >= 5)))
+    return rows
+
+
+def parse_message(body):
+    """(cart dict, reason) for a feed body, following the cart message rules."""
+    import json
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None, "invalid_json"
+    if not isinstance(doc, dict):
+        return None, "not_an_object"
+
+    def is_long(v):
+        return v is None or (isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63)
+
+    ok = is_long(doc.get("id")) and is_long(doc.get("userId"))
+    ok = ok and (doc.get("date") is None or isinstance(doc.get("date"), str))
+    products = doc.get("products")
+    if products is not None:
+        ok = ok and isinstance(products, list)
+        for e in products if isinstance(products, list) else []:
+            if e is None:
+                continue
+            ok = ok and isinstance(e, dict) and is_long(e.get("productId")) and is_long(e.get("quantity"))
+    if not ok:
+        return None, "wrong_type"
+    if doc.get("id") is None:
+        return None, "missing_id"
+    return doc, None
+
+
+INSTANT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$")
+
+
+def parse_instant(text):
+    if text is None:
+        return None
+    try:
+        if INSTANT.match(text):
+            t = text.replace("Z", "+00:00")
+            base, frac_zone = t[:19], t[19:]
+            frac = ""
+            if frac_zone.startswith("."):
+                i = 1
+                while i < len(frac_zone) and frac_zone[i].isdigit():
+                    i += 1
+                frac, frac_zone = frac_zone[1:i], frac_zone[i:]
+            zone = frac_zone if ":" in frac_zone or len(frac_zone) <= 3 else frac_zone[:3] + ":" + frac_zone[3:]
+            if len(zone) == 3:
+                zone += ":00"
+            d = dt.datetime.fromisoformat(base + zone)
+            return d + dt.timedelta(microseconds=int((frac + "000000")[:6]) if frac else 0)
+        if re.match(r"^\d{4}-\d{2}-\d{2}$", text):
+            return dt.datetime.fromisoformat(text + "T00:00:00+00:00")
+    except ValueError:
+        return None
+    return None
