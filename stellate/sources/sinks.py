@@ -7,8 +7,11 @@
   so a rerun adds nothing and stored surrogate keys never change.
 * ``overwrite``: replace the table.
 
-Every write returns an audit row (table, rows, seconds); the row count is
-observed on the write itself, so the data is not scanned twice.
+Every write returns an audit row (table, rows, seconds).  Rows are counted
+from the stored table's Parquet footers before and after the write, so the
+written data is never computed twice.  (An ``Observation`` on the write
+would also avoid a rescan, but it leaves the session unable to serialize ML
+models that keep a session reference, so it is not used.)
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,29 +76,29 @@ def write_table(df: DataFrame, path: str, mode: str = "fail", schema: StructType
     if schema is not None:
         df = conform(df, schema)
     spark_mode = "append"
+    stored = table_rows(spark, path) or 0
     if mode == "fail":
-        stored = table_rows(spark, path)
         if stored:
             raise TargetPopulatedError(f"table {name} already holds {stored} rows")
     elif mode == "append_new":
         if not grain:
             raise ValueError("append_new needs the table grain")
-        if table_rows(spark, path):
-            stored = spark.read.parquet(path).select(*[F.col(g).alias(f"__g_{g}") for g in grain])
+        if stored:
+            existing = spark.read.parquet(path).select(*[F.col(g).alias(f"__g_{g}") for g in grain])
             cond = None
             for g in grain:
-                e = df[g].eqNullSafe(stored[f"__g_{g}"])
+                e = df[g].eqNullSafe(existing[f"__g_{g}"])
                 cond = e if cond is None else cond & e
-            df = df.join(stored, cond, "left_anti")
+            df = df.join(existing, cond, "left_anti")
     elif mode == "overwrite":
         spark_mode = "overwrite"
     elif mode != "append":
         raise ValueError(f"unknown write mode {mode}")
-    obs = Observation(f"load_{name}_{int(time.time() * 1e6)}")
     started = time.perf_counter()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(spark_mode).parquet(path)
+    df.write.mode(spark_mode).parquet(path)
     seconds = time.perf_counter() - started
-    return LoadAudit(name, int(obs.get.get("rows", 0)), round(seconds, 3))
+    after = table_rows(spark, path) or 0
+    return LoadAudit(name, after if spark_mode == "overwrite" else after - stored, round(seconds, 3))
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
