@@ -17,6 +17,7 @@ from stellate.functions import year_month_text
 from stellate.functions.timeparse import months_between_ym
 from stellate.operators import consecutive_gaps, global_rank, ntile_of_rank, running_totals
 from stellate.plans.retail import build_sales_view
+from stellate.session import shared_dir
 from stellate.sources import read_retail
 
 SECONDS_PER_DAY = 86_400.0
@@ -175,6 +176,8 @@ def daily_revenue_moving_average(spark: SparkSession, root: str, window_days: in
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 (quintiles in worst-to-best order, ties by customer id)."""
     clv = build_customer_lifetime_value(_view(spark, root)).where(F.col("last_purchase").isNotNull())
+    shared_dir(spark)
+    clv = clv.checkpoint(eager=True)
     latest = clv.agg(F.max(F.col("last_purchase").cast("date")).alias("d")).first()["d"]
     base = clv.select("customer_id",
                       F.datediff(F.lit(latest), F.col("last_purchase").cast("date")).cast("int").alias("recency_days"),
