@@ -17,7 +17,7 @@ joins, and a fact row's sale key follows from its (sales_id, customer_key).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -216,14 +216,14 @@ def build_sale_lines_enriched(final: DataFrame) -> DataFrame:
     """Junction rows with what their keys lead to: customer id, the sale's date and the customer's city.
 
     Same result as joining fact_sale_product to fact_sale, dim_date,
-    dim_customer and dim_city by key.  The sale's earliest date is a window
-    over its own lines (a sale is one cart), and the city comes from the
-    per-customer city lookup.
+    dim_customer and dim_city by key.  The sale's earliest date is an
+    aggregate over its lines joined back by sale key, and the city comes
+    from the per-customer city lookup.
     """
     lines = _sale_lines(final)
-    sale = Window.partitionBy("sales_id", "customer_key")
-    earliest = F.min(F.struct(F.col("sale_date").isNotNull().alias("dated"), "sale_date")).over(sale)
-    lines = lines.withColumn("sale_day", earliest["sale_date"])
+    earliest = F.min(F.struct(F.col("sale_date").isNotNull().alias("dated"), "sale_date"))
+    days = lines.groupBy(F.col("sale_key").alias("__sk")).agg(earliest["sale_date"].alias("sale_day"))
+    lines = lines.join(days, lines["sale_key"] == days["__sk"], "inner").drop("__sk")
     city = build_customer_city_key(final).select(F.col("customer_id").alias("cc_id"), F.col("city").alias("customer_city"))
     out = lookup(lines, city, [("customer_id", "cc_id")], {"customer_city": "customer_city"}, null_safe=False)
     return out.select("sale_key", "sales_id", "customer_id", "product_id", "quantity", "price",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -38,7 +38,16 @@ def flag_sale_lines(transactions: DataFrame, customers: DataFrame, products: Dat
     known_p = _present(products, "ProductID", "known_product")
     t = transactions.join(known_c, transactions["CustomerID"] == known_c["__known_customer_key"], "left")
     t = t.join(known_p, t["ProductID"] == known_p["__known_product_key"], "left")
-    repeat = F.row_number().over(Window.partitionBy(*SALE_LINE_COLUMNS).orderBy("_ord")) > 1
+    # First copy of each line: an aggregate (combined map-side, so a line sent very many times
+    # stays cheap) joined back null-safely on the five data columns.
+    firsts = transactions.groupBy(*SALE_LINE_COLUMNS).agg(F.min("_ord").alias("__first_ord"))
+    firsts = firsts.select(*[F.col(c).alias(f"__f_{c}") for c in SALE_LINE_COLUMNS], "__first_ord")
+    cond = None
+    for c in SALE_LINE_COLUMNS:
+        e = t[c].eqNullSafe(firsts[f"__f_{c}"])
+        cond = e if cond is None else cond & e
+    t = t.join(firsts, cond, "inner")
+    repeat = F.col("_ord") > F.col("__first_ord")
     checks = [
         ("bad_timestamp", parse_sale_time(F.col("Timestamp")).isNull()),
         ("missing_customer", F.col("CustomerID").isNull()),

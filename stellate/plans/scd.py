@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.functions import surrogate_key
-from stellate.operators import keep_last
+from stellate.operators import keep_last, neighbour_times, running_totals
 from stellate.session import new_run_dir
 from stellate.sources import read_retail, write_table
 
@@ -75,29 +75,46 @@ def dim_customer_upsert(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*UPSERT_COLUMNS)
 
 
-def _same(c: str, w: Window) -> Column:
-    return F.col(c).eqNullSafe(F.lag(c).over(w))
+def _attrs_equal(a: Column, b: Column) -> Column:
+    """Null-safe equality of two attribute records, field by field."""
+    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in ATTRIBUTES])
 
 
-def build_customer_history(customers: DataFrame) -> DataFrame:
+def build_customer_history(customers: DataFrame, bucket_rows: int = 1 << 16) -> DataFrame:
     """Type-2 history: a new version whenever any attribute differs from the id's previous row.
 
     Rows are taken per CustomerID in ``_ord`` order; nulls compare equal.
     Each version is valid from its first row's ``_ord`` up to (excluding)
     the next version's; the last one is current.
+
+    An id's rows are split into buckets of ``bucket_rows`` export positions:
+    the previous row comes from a (id, bucket) window or, for a bucket's
+    first row, from the last row of the id's previous bucket; version
+    numbers and the next version's start use the bucketed ordered
+    operators.  So an id with a huge share of the export still spreads
+    over many tasks.
     """
-    rows = customers.where(F.col("CustomerID").isNotNull())
-    w = Window.partitionBy("CustomerID").orderBy("_ord")
-    unchanged = reduce(lambda a, b: a & b, [_same(c, w) for c in ATTRIBUTES])
-    starts = rows.withColumn("__start", F.when(F.lag("_ord").over(w).isNull() | ~unchanged, 1).otherwise(0))
-    numbered = starts.withColumn("version", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    firsts = numbered.where(F.col("__start") == 1)
-    nxt = Window.partitionBy("CustomerID").orderBy("version")
-    out = firsts.withColumns({"valid_from_ord": F.col("_ord"), "valid_to_ord": F.lead("_ord").over(nxt)})
-    return out.select(
-        F.col("CustomerID").alias("customer_id"), F.col("version").cast("long"), "valid_from_ord", "valid_to_ord",
-        F.col("valid_to_ord").isNull().alias("is_current"),
-        *[F.col(s).alias(t) for s, t in RENAMES.items() if s != "CustomerID"])
+    rows = customers.where(F.col("CustomerID").isNotNull()).select(
+        "CustomerID", "_ord", F.struct(*ATTRIBUTES).alias("a"),
+        F.floor(F.col("_ord") / F.lit(bucket_rows)).alias("bucket"))
+    inner = Window.partitionBy("CustomerID", "bucket").orderBy("_ord")
+    local = rows.withColumns({"__prev": F.lag("a").over(inner), "__has_prev": F.lag("_ord").over(inner).isNotNull()})
+    lasts = rows.groupBy("CustomerID", "bucket").agg(F.max(F.struct("_ord", "a")).alias("__last"))
+    across = Window.partitionBy("CustomerID").orderBy("bucket")
+    lasts = lasts.select(F.col("CustomerID").alias("__id"), F.col("bucket").alias("__b"),
+                         F.lag("__last").over(across).alias("__before"))
+    j = local.join(lasts, (local["CustomerID"] == lasts["__id"]) & (local["bucket"] == lasts["__b"]), "inner")
+    prev = F.when(F.col("__has_prev"), F.col("__prev")).otherwise(F.col("__before.a"))
+    first = ~F.col("__has_prev") & F.col("__before").isNull()
+    flagged = j.select("CustomerID", "_ord", "a", "bucket",
+                       F.when(first | ~_attrs_equal(F.col("a"), prev), 1).otherwise(0).alias("__start"))
+    numbered = running_totals(flagged, ["CustomerID"], "bucket", ["_ord"], "__start", "__rows", "version")
+    starts = numbered.where(F.col("__start") == 1)
+    bounded = neighbour_times(starts, ["CustomerID"], ["_ord"], "_ord", "bucket", "__p", "valid_to_ord")
+    return bounded.select(
+        F.col("CustomerID").alias("customer_id"), F.col("version").cast("long"), F.col("_ord").alias("valid_from_ord"),
+        "valid_to_ord", F.col("valid_to_ord").isNull().alias("is_current"),
+        *[F.col(f"a.{s}").alias(t) for s, t in RENAMES.items() if s != "CustomerID"])
 
 
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:

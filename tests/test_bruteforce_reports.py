@@ -216,3 +216,11 @@ def test_profile_duplicates_and_heavy_hitters(spark, odd):
     total = sum(units.values())
     assert {p for p, u in units.items() if u > total / 20} <= {r["product_id"] for r in top}
     assert all(r["est_units"] == units[r["product_id"]] for r in top)
+
+
+def test_customer_history_is_independent_of_bucket_size(spark, odd):
+    from stellate.sources import read_retail
+    customers = read_retail(spark, odd)["customers"]
+    default = sorted(str(tuple(r)) for r in scd.build_customer_history(customers).collect())
+    tiny = sorted(str(tuple(r)) for r in scd.build_customer_history(customers, bucket_rows=7).collect())
+    assert default == tiny

@@ -88,3 +88,24 @@ def test_results_do_not_depend_on_partitioning(spark, small):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert [r[:4] for r in before] == [r[:4] for r in after]
     assert all(abs(a[4] - b[4]) < 1e-6 for a, b in zip(before, after))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    from stellate.plans import feed
+    from stellate.streaming import feed_stream
+    jobs = [lake.lake_sales_clean, retail.snowflake_dim_date, retail.star_fact_transaction,
+            feed.feed_health_hourly, feed_stream.stream_late_messages, sales.daily_revenue_moving_average]
+
+    def snapshot():
+        return {job.__name__: sorted(str(tuple(r)) for r in job(spark, small).collect()) for job in jobs}
+    in_utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name in in_utc:
+        if name == "feed_health_hourly":
+            assert len(in_utc[name]) == len(elsewhere[name])
+        else:
+            assert in_utc[name] == elsewhere[name], name
