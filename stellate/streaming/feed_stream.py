@@ -26,7 +26,7 @@ from stellate.operators import keep_last, max_before
 from stellate.plans.baskets import line_count, unit_count
 from stellate.plans.feed import lateness_seconds, parse_messages
 from stellate.session import new_run_dir
-from stellate.sources import schemas
+from stellate.sources import path_exists, schemas
 
 LATENESS_BOUND_SECONDS = 48 * 3600
 LATE_ARRIVAL_SECONDS = 86_400
@@ -48,10 +48,8 @@ def upsert_log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_upsert_log(spark: SparkSession, log_path: str, keys: list[str], order: list[str],
-                    schema_hint: DataFrame | None = None) -> DataFrame | None:
+def read_upsert_log(spark: SparkSession, log_path: str, keys: list[str], order: list[str]) -> DataFrame | None:
     """The newest row per key of an upsert log (``order`` breaks ties; the batch id comes first)."""
-    from stellate.sources import path_exists
     if not path_exists(spark, log_path):
         return None
     log = spark.read.parquet(log_path)
@@ -138,7 +136,6 @@ def daily_cart_totals(spark: SparkSession, folder: str, work: str, bound_seconds
     state_path, log_path = f"{work}/state", f"{work}/log"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        from stellate.sources import path_exists
         prior = None
         if path_exists(spark, state_path):
             prev = spark.read.parquet(state_path).where(F.col("batch") < batch_id)
@@ -147,16 +144,18 @@ def daily_cart_totals(spark: SparkSession, folder: str, work: str, bound_seconds
             "seq", F.col("msg.id").alias("cart_id"), "instant", F.unix_micros("instant").alias("micros"),
             line_count(F.col("msg.products")).cast("long").alias("lines"),
             unit_count(F.col("msg.products")).alias("units"),
-            F.floor(F.col("seq") / F.lit(seq_bucket)).alias("seq_bucket"))
+            F.floor(F.col("seq") / F.lit(seq_bucket)).alias("seq_bucket")).persist()
         ranked = max_before(good, "seq", "micros", "seq_bucket", "max_before")
         best = F.greatest(F.col("max_before"), F.lit(prior).cast("long")) if prior is not None else F.col("max_before")
         on_time = ranked.where(best.isNull() | (F.col("micros") >= best - F.lit(bound_seconds * 1_000_000)))
         keep_last(on_time, ["cart_id"], ["seq"]).select("cart_id", "seq", "instant", "lines", "units") \
             .write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
         batch_max = good.agg(F.max("micros").alias("m")).first()["m"]
-        new_max = max(x for x in (prior, batch_max) if x is not None) if (prior or batch_max) is not None else None
+        known = [m for m in (prior, batch_max) if m is not None]
+        new_max = max(known) if known else None
         spark.createDataFrame([(new_max,)], "max_micros bigint").write.mode("overwrite") \
             .parquet(f"{state_path}/batch={batch_id}")
+        good.unpersist()
 
     stream = read_feed_stream(spark, folder)
     _run(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
