@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from stellate.functions import fold_case, is_blank, is_decimal_text, parse_sale_time, strip_space
 from stellate.session import new_run_dir
-from stellate.sources import read_documents, read_retail, read_source, write_table
+from stellate.sources import read_documents, read_retail, read_source
 
 SALE_LINE_COLUMNS = ["TransactionID", "CustomerID", "ProductID", "Timestamp", "Quantity"]
 
@@ -36,17 +36,14 @@ def flag_sale_lines(transactions: DataFrame, customers: DataFrame, products: Dat
     """
     known_c = _present(customers, "CustomerID", "known_customer")
     known_p = _present(products, "ProductID", "known_product")
-    t = transactions.join(known_c, transactions["CustomerID"] == known_c["__known_customer_key"], "left")
+    # The five data columns as one record: record equality treats null fields as equal, so it
+    # serves as a single null-safe key.  The first copy of each line is an aggregate (combined
+    # map-side, so a line sent very many times stays cheap) joined back on that key.
+    keyed = transactions.withColumn("__line", F.struct(*SALE_LINE_COLUMNS))
+    firsts = keyed.groupBy("__line").agg(F.min("_ord").alias("__first_ord"))
+    t = keyed.join(known_c, keyed["CustomerID"] == known_c["__known_customer_key"], "left")
     t = t.join(known_p, t["ProductID"] == known_p["__known_product_key"], "left")
-    # First copy of each line: an aggregate (combined map-side, so a line sent very many times
-    # stays cheap) joined back null-safely on the five data columns.
-    firsts = transactions.groupBy(*SALE_LINE_COLUMNS).agg(F.min("_ord").alias("__first_ord"))
-    firsts = firsts.select(*[F.col(c).alias(f"__f_{c}") for c in SALE_LINE_COLUMNS], "__first_ord")
-    cond = None
-    for c in SALE_LINE_COLUMNS:
-        e = t[c].eqNullSafe(firsts[f"__f_{c}"])
-        cond = e if cond is None else cond & e
-    t = t.join(firsts, cond, "inner")
+    t = t.join(firsts, "__line", "inner")
     repeat = F.col("_ord") > F.col("__first_ord")
     checks = [
         ("bad_timestamp", parse_sale_time(F.col("Timestamp")).isNull()),
@@ -64,15 +61,18 @@ def flag_sale_lines(transactions: DataFrame, customers: DataFrame, products: Dat
 def retail_transactions_validate(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine failing sales lines (one output row per line and reason); pass clean lines on.
 
-    Writes ``quarantine`` (all columns plus reasons) and ``clean_transactions``
-    under a fresh run folder and returns the reasons read back.
+    The lines are checked once and written in one pass, partitioned by
+    status: ``validated/status=quarantine`` holds failing lines with all
+    columns and their reasons, ``validated/status=clean`` the lines the fact
+    load may use.  Returns the reasons read back from the quarantine.
     """
     t = read_retail(spark, root)
     flagged = flag_sale_lines(t["transactions"], t["customers"], t["products"])
+    status = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     run = new_run_dir(spark, "transactions-validate")
-    write_table(flagged.where(F.size("reasons") > 0), f"{run}/quarantine", mode="fail")
-    write_table(flagged.where(F.size("reasons") == 0).drop("reasons"), f"{run}/clean_transactions", mode="fail")
-    stored = spark.read.parquet(f"{run}/quarantine")
+    flagged.withColumn("status", status).write.mode("errorifexists").partitionBy("status") \
+        .parquet(f"{run}/validated")
+    stored = spark.read.parquet(f"{run}/validated").where(F.col("status") == "quarantine")
     return stored.select("_ord", "TransactionID", F.explode("reasons").alias("reason"))
 
 
