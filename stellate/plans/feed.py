@@ -10,6 +10,7 @@ same function serves batch jobs and Structured Streaming.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -64,15 +65,22 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cart_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine bad messages (seq, body, reason) and store one clean row per line of every good one."""
-    parsed = parse_messages(read_feed(spark, root))
+    """Quarantine bad messages (seq, body, reason) and store one clean row per line of every good one.
+
+    Bodies are parsed once and kept (memory, spilling to disk) for the two
+    writes; a lost executor re-parses its share from the source.
+    """
+    parsed = parse_messages(read_feed(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     run = new_run_dir(spark, "cart-feed-ingest")
-    write_table(parsed.where(F.col("reason").isNotNull()).select("seq", "body", "reason"),
-                f"{run}/quarantine", mode="fail")
-    good = parsed.where(F.col("reason").isNull()).select(
-        "seq", "received_at", F.col("msg.id").alias("cart_id"), F.col("msg.userId").alias("user_id"),
-        F.col("msg.date").alias("cart_date"), F.col("msg.products").alias("products"))
-    write_table(message_lines(good), f"{run}/cart_lines", mode="fail")
+    try:
+        write_table(parsed.where(F.col("reason").isNotNull()).select("seq", "body", "reason"),
+                    f"{run}/quarantine", mode="fail")
+        good = parsed.where(F.col("reason").isNull()).select(
+            "seq", "received_at", F.col("msg.id").alias("cart_id"), F.col("msg.userId").alias("user_id"),
+            F.col("msg.date").alias("cart_date"), F.col("msg.products").alias("products"))
+        write_table(message_lines(good), f"{run}/cart_lines", mode="fail")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{run}/cart_lines")
 
 
