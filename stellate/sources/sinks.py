@@ -76,7 +76,7 @@ def write_table(df: DataFrame, path: str, mode: str = "fail", schema: StructType
     if schema is not None:
         df = conform(df, schema)
     spark_mode = "append"
-    stored = table_rows(spark, path) or 0
+    stored = 0 if mode == "overwrite" else (table_rows(spark, path) or 0)
     if mode == "fail":
         if stored:
             raise TargetPopulatedError(f"table {name} already holds {stored} rows")
