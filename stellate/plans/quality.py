@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from stellate.functions import fold_case, is_blank, is_decimal_text, parse_sale_time, strip_space
+from stellate.functions import fold_case, is_blank, is_decimal_text, parse_sale_time, sql_text, strip_space
 from stellate.session import new_run_dir
 from stellate.sources import read_documents, read_retail, read_source
 
@@ -214,3 +214,34 @@ COORDINATE_COERCION_FAILURES_SQL = """SELECT id, field, value FROM (
   SELECT id, 'long' AS field, address.geolocation.long AS value FROM store_users
 ) WHERE value IS NOT NULL
   AND NOT regexp_full_match(value, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')"""
+
+
+def _duplicate_keys_sql(table: str, key: str, columns: list[str]) -> str:
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return f"""SELECT '{table}' AS "table", CAST("{key}" AS VARCHAR) AS key_value, count(*) AS rows,
+       count(DISTINCT ({cols})) AS versions
+FROM {table} WHERE "{key}" IS NOT NULL GROUP BY "{key}" HAVING count(*) >= 2"""
+
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join([
+    _duplicate_keys_sql("shop_customers", "CustomerID",
+                        ["CustomerID", "FirstName", "LastName", "Email", "Phone", "Address", "City", "Country", "Age",
+                         "Gender"]),
+    _duplicate_keys_sql("shop_products", "ProductID", ["ProductID", "ProductName", "Category", "Price"]),
+    _duplicate_keys_sql("shop_transactions", "TransactionID",
+                        ["TransactionID", "CustomerID", "ProductID", "Timestamp", "Quantity"]),
+    _duplicate_keys_sql("store_products", "id", ["id", "title", "description", "category", "price", "image", "rating"]),
+    _duplicate_keys_sql("store_users", "id", ["id", "email", "username", "password", "phone", "name", "address"]),
+    _duplicate_keys_sql("store_carts", "id", ["id", "userId", "date", "products"]),
+])
+
+CITY_SPELLING_VARIANTS_SQL = f"""WITH c AS (
+  SELECT {sql_text.missing_as_null('City')} AS City, {sql_text.missing_as_null('Country')} AS country
+  FROM shop_customers
+), n AS (
+  SELECT replace(replace(replace(lower(regexp_replace(City, '^\\s+|\\s+$', '', 'g')), 'ß', 'ss'), 'ẞ', 'ss'), 'ς', 'σ')
+           AS city_norm, country, City
+  FROM c WHERE City IS NOT NULL
+)
+SELECT city_norm, country, count(DISTINCT City) AS variants, count(*) AS rows
+FROM n GROUP BY city_norm, country HAVING count(DISTINCT City) >= 2"""

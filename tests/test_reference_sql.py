@@ -26,6 +26,8 @@ PAIRS = [
     (baskets.unsold_products, baskets.UNSOLD_PRODUCTS_SQL),
     (quality.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_SQL),
     (quality.users_coercion_report, quality.COORDINATE_COERCION_FAILURES_SQL),
+    (quality.duplicate_key_report, quality.DUPLICATE_KEYS_SQL),
+    (quality.city_variants_report, quality.CITY_SPELLING_VARIANTS_SQL),
 ]
 
 
