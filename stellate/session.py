@@ -14,11 +14,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  AQE re-plans joins from runtime sizes
 # (its broadcast choice is a checked size) and splits skewed join partitions.
+# Streaming state (seen message bodies, latest cart versions) grows with the
+# feed, so it lives in RocksDB rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
