@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from stellate.functions import fold_case, is_blank, is_decimal_text, parse_sale_time, sql_text, strip_space
 from stellate.session import new_run_dir
-from stellate.sources import read_documents, read_retail, read_source
+from stellate.sources import read_documents, read_retail, read_source, schemas
 
 SALE_LINE_COLUMNS = ["TransactionID", "CustomerID", "ProductID", "Timestamp", "Quantity"]
 
@@ -245,3 +245,46 @@ CITY_SPELLING_VARIANTS_SQL = f"""WITH c AS (
 )
 SELECT city_norm, country, count(DISTINCT City) AS variants, count(*) AS rows
 FROM n GROUP BY city_norm, country HAVING count(DISTINCT City) >= 2"""
+
+
+SALE_LINE_REASONS_SQL = f"""WITH {sql_text.cleaned_exports()}, known_c AS (
+  SELECT DISTINCT CustomerID AS known_customer FROM c WHERE CustomerID IS NOT NULL
+), known_p AS (
+  SELECT DISTINCT ProductID AS known_product FROM p WHERE ProductID IS NOT NULL
+), copies AS (
+  SELECT t.*, row_number() OVER (PARTITION BY TransactionID, CustomerID, ProductID, Timestamp, Quantity
+                                 ORDER BY _ord) AS copy_no
+  FROM t
+), lines AS (
+  SELECT copies.*, known_customer IS NOT NULL AS customer_known, known_product IS NOT NULL AS product_known
+  FROM copies LEFT JOIN known_c ON copies.CustomerID = known_customer
+  LEFT JOIN known_p ON copies.ProductID = known_product
+), reasons AS (
+  SELECT _ord, TransactionID, 'bad_timestamp' AS reason FROM lines WHERE {sql_text.sale_time('Timestamp')} IS NULL
+  UNION ALL SELECT _ord, TransactionID, 'missing_customer' FROM lines WHERE CustomerID IS NULL
+  UNION ALL SELECT _ord, TransactionID, 'unknown_customer' FROM lines WHERE CustomerID IS NOT NULL AND NOT customer_known
+  UNION ALL SELECT _ord, TransactionID, 'missing_product' FROM lines WHERE ProductID IS NULL
+  UNION ALL SELECT _ord, TransactionID, 'unknown_product' FROM lines WHERE ProductID IS NOT NULL AND NOT product_known
+  UNION ALL SELECT _ord, TransactionID, 'bad_quantity' FROM lines WHERE Quantity IS NULL OR Quantity < 1
+  UNION ALL SELECT _ord, TransactionID, 'repeated_line' FROM lines WHERE copy_no > 1
+)
+SELECT _ord, TransactionID, reason FROM reasons"""
+
+
+def _profile_sql(table: str, schema) -> str:
+    parts = []
+    for f in schema.fields:
+        col = f'"{f.name}"'
+        blank = (f"count(*) FILTER (WHERE regexp_full_match({col}, '\\s*'))" if f.dataType.typeName() == "string"
+                 else "0")
+        parts.append(f"""SELECT '{table}' AS "table", '{f.name}' AS "column", count(*) AS rows,
+       count(*) - count({col}) AS nulls, count(DISTINCT {col}) AS distinct_values, CAST({blank} AS BIGINT) AS blank
+FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(t, s) for t, s in [("shop_customers", schemas.SHOP_CUSTOMERS), ("shop_products", schemas.SHOP_PRODUCTS),
+                                    ("shop_transactions", schemas.SHOP_TRANSACTIONS),
+                                    ("store_products", schemas.STORE_PRODUCTS), ("store_users", schemas.STORE_USERS),
+                                    ("store_carts", schemas.STORE_CARTS), ("cart_feed", schemas.CART_FEED)])

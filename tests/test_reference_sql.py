@@ -28,6 +28,8 @@ PAIRS = [
     (quality.users_coercion_report, quality.COORDINATE_COERCION_FAILURES_SQL),
     (quality.duplicate_key_report, quality.DUPLICATE_KEYS_SQL),
     (quality.city_variants_report, quality.CITY_SPELLING_VARIANTS_SQL),
+    (quality.retail_transactions_validate, quality.SALE_LINE_REASONS_SQL),
+    (quality.column_profile, quality.COLUMN_PROFILE_SQL),
 ]
 
 
