@@ -332,3 +332,31 @@ USERS_CLEAN_SQL = """SELECT id, email, username, password, phone, name.firstname
        address.city AS city, address.street AS street, address."number" AS "number", address.zipcode AS zipcode,
        address.geolocation.lat AS geolocation_lat, address.geolocation.long AS geolocation_long
 FROM store_users"""
+
+SALES_CLEAN_SQL = """WITH lines AS (
+  SELECT id, userId, date,
+         unnest(CASE WHEN len(products) > 0 THEN products
+                     ELSE [NULL::STRUCT(productId BIGINT, quantity BIGINT)] END) AS e
+  FROM store_carts
+), dated AS (
+  SELECT id, userId, e.productId AS productId, e.quantity AS quantity,
+         CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}(:?\\d{2})?)')
+                THEN CAST(TRY_CAST(date AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE)
+              WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(date AS DATE) END AS date
+  FROM lines
+)
+SELECT id, userId, productId, quantity, date, CAST(month(date) AS BIGINT) AS month, CAST(year(date) AS BIGINT) AS year
+FROM dated"""
+
+
+def _staging_sql(product_join: str, user_join: str) -> str:
+    return f"""WITH s AS ({SALES_CLEAN_SQL}), p AS ({PRODUCTS_CLEAN_SQL}), u AS ({USERS_CLEAN_SQL})
+SELECT p.id AS product_id, p.title, p.description, p.category, p.price, p.image, p.rate, p."count",
+       s.id AS sales_id, s.quantity, s.date, s.month, s.year, u.id AS customer_id, u.firstname, u.lastname, u.email,
+       u.phone, u.username, u.password, u.city, u.street, u."number", u.zipcode, u.geolocation_lat,
+       u.geolocation_long
+FROM p {product_join} JOIN s ON p.id = s.productId {user_join} JOIN u ON s.userId = u.id"""
+
+
+STAGING_INITIAL_SQL = _staging_sql("LEFT", "FULL OUTER")
+STAGING_SOLD_ONLY_SQL = _staging_sql("INNER", "INNER")

@@ -22,6 +22,9 @@ PAIRS = [
     (retail.snowflake_fact_transaction, retail.SNOWFLAKE_FACT_SQL),
     (lake.lake_products_clean, lake.PRODUCTS_CLEAN_SQL),
     (lake.lake_users_clean, lake.USERS_CLEAN_SQL),
+    (lake.lake_sales_clean, lake.SALES_CLEAN_SQL),
+    (lake.lake_staging_initial, lake.STAGING_INITIAL_SQL),
+    (lake.lake_staging_sold_only, lake.STAGING_SOLD_ONLY_SQL),
     (baskets.non_buying_users, baskets.NON_BUYING_USERS_SQL),
     (baskets.unsold_products, baskets.UNSOLD_PRODUCTS_SQL),
     (quality.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_SQL),
