@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from stellate.functions import parse_instant, surrogate_key, title_case, utc_date
+from stellate.functions.sql_text import key as _sql_key
 from stellate.operators import (add_null_columns, coerce, explode_records, fill_by_type, flatten_struct,
                                 full_join_split, left_join_split, lookup, mask, nan_to_null)
 from stellate.sources import read_documents, schemas
@@ -360,3 +361,104 @@ FROM p {product_join} JOIN s ON p.id = s.productId {user_join} JOIN u ON s.userI
 
 STAGING_INITIAL_SQL = _staging_sql("LEFT", "FULL OUTER")
 STAGING_SOLD_ONLY_SQL = _staging_sql("INNER", "INNER")
+
+
+def _title_sql(expr: str) -> str:
+    return (f"array_to_string(list_transform(regexp_extract_all({expr}, '(\\p{{L}}+|\\P{{L}}+)'), "
+            f"lambda r: upper(r[1]) || lower(r[2:])), '')")
+
+
+def _coordinate_sql(column: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_full_match({column}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+            f"THEN TRY_CAST(trim({column}) AS DOUBLE) END, 0.0)")
+
+
+def _no_nan_sql(column: str) -> str:
+    return f"coalesce(CASE WHEN isnan({column}) THEN NULL ELSE {column} END, 0.0)"
+
+
+STAGING_FINAL_SQL = f"""WITH i AS ({STAGING_INITIAL_SQL}), t AS (
+  SELECT coalesce(product_id, 0) AS product_id, coalesce(title, 'NA') AS product_name,
+         coalesce(description, 'NA') AS description, coalesce(category, 'NA') AS category,
+         {_no_nan_sql('price')} AS price, coalesce(image, 'NA') AS image, {_no_nan_sql('rate')} AS rating,
+         coalesce("count", 0) AS "count", coalesce(sales_id, 0) AS sales_id, coalesce(quantity, 0) AS quantity,
+         date AS sale_date, coalesce(month, 0) AS month, coalesce(year, 0) AS year,
+         coalesce(customer_id, 0) AS customer_id, {_title_sql("coalesce(firstname, 'NA')")} AS first_name,
+         {_title_sql("coalesce(lastname, 'NA')")} AS last_name, coalesce(email, 'NA') AS email,
+         '***Masked***' AS phone, coalesce(username, 'NA') AS username, '***Masked***' AS password,
+         coalesce(city, 'NA') AS city, {_title_sql("coalesce(street, 'NA')")} AS street,
+         coalesce("number", 0) AS "number", coalesce(zipcode, 'NA') AS zipcode,
+         {_coordinate_sql('geolocation_lat')} AS latitude, {_coordinate_sql('geolocation_long')} AS longitude
+  FROM i
+)
+SELECT *, CAST(NULL AS VARCHAR) AS product_key, CAST(NULL AS VARCHAR) AS customer_key,
+       CAST(NULL AS VARCHAR) AS date_key, CAST(NULL AS VARCHAR) AS sale_key
+FROM (SELECT DISTINCT * FROM t)"""
+
+_KEYS_SQL = f"""
+  {_sql_key('lake_dim_product', 'CAST(product_id AS VARCHAR)', 'product_name')} AS k_product,
+  {_sql_key('lake_dim_customer', 'CAST(customer_id AS VARCHAR)', 'first_name', 'last_name')} AS k_customer,
+  CASE WHEN sale_date IS NOT NULL THEN {_sql_key('lake_dim_date', "strftime(sale_date, '%Y-%m-%d')")} END AS k_date"""
+
+STAGING_KEYED_SQL = f"""WITH f AS ({STAGING_FINAL_SQL}), k AS (SELECT *, {_KEYS_SQL} FROM f)
+SELECT product_id, product_name, sales_id, customer_id, first_name, last_name, sale_date, price, quantity, "count",
+       city, k_product AS product_key, k_customer AS customer_key, k_date AS date_key, sale_key
+FROM k"""
+
+DIM_PRODUCT_SQL = f"""WITH f AS ({STAGING_FINAL_SQL}), a AS (
+  SELECT product_id, product_name,
+         min(struct_pack(description := description, category := category, image := image, rating := rating)) AS a
+  FROM f GROUP BY product_id, product_name
+)
+SELECT {_sql_key('lake_dim_product', 'CAST(product_id AS VARCHAR)', 'product_name')} AS product_key, product_id,
+       product_name, a.description, a.category, a.image, a.rating
+FROM a"""
+
+DIM_CITY_SQL = f"""WITH f AS ({STAGING_FINAL_SQL})
+SELECT {_sql_key('lake_dim_city', 'city')} AS city_key, city FROM (SELECT DISTINCT city FROM f)"""
+
+DIM_DATE_SQL = f"""WITH f AS ({STAGING_FINAL_SQL})
+SELECT {_sql_key('lake_dim_date', "strftime(sale_date, '%Y-%m-%d')")} AS date_key, sale_date,
+       CAST(coalesce(month(sale_date), 0) AS BIGINT) AS month, CAST(coalesce(year(sale_date), 0) AS BIGINT) AS year
+FROM (SELECT DISTINCT sale_date FROM f)"""
+
+_CITY_OF_CUSTOMER = """SELECT customer_id,
+         min(struct_pack(dated := sale_date IS NOT NULL, sale_date := sale_date, city := city)).city AS city
+  FROM f GROUP BY customer_id"""
+
+CUSTOMER_CITY_KEY_SQL = f"""WITH f AS ({STAGING_FINAL_SQL}), c AS ({_CITY_OF_CUSTOMER})
+SELECT customer_id, city, {_sql_key('lake_dim_city', 'city')} AS city_key FROM c"""
+
+DIM_CUSTOMER_SQL = f"""WITH f AS ({STAGING_FINAL_SQL}), c AS ({_CITY_OF_CUSTOMER}), a AS (
+  SELECT customer_id, first_name, last_name,
+         min(struct_pack(email := email, username := username, password := password, phone := phone,
+                         street := street, "number" := "number", zipcode := zipcode, latitude := latitude,
+                         longitude := longitude)) AS a
+  FROM f GROUP BY customer_id, first_name, last_name
+)
+SELECT {_sql_key('lake_dim_customer', 'CAST(a.customer_id AS VARCHAR)', 'first_name', 'last_name')} AS customer_key,
+       a.customer_id, first_name, last_name, a.a.email, a.a.username, a.a.password, a.a.phone, a.a.street,
+       a.a."number", a.a.zipcode, a.a.latitude, a.a.longitude, {_sql_key('lake_dim_city', 'c.city')} AS city_key
+FROM a JOIN c ON a.customer_id = c.customer_id"""
+
+FACT_SALE_SQL = f"""WITH f AS ({STAGING_FINAL_SQL}), k AS (SELECT *, {_KEYS_SQL} FROM f WHERE sales_id > 0), s AS (
+  SELECT sales_id, k_customer, min(struct_pack(dated := sale_date IS NOT NULL, sale_date := sale_date)).sale_date AS d
+  FROM k GROUP BY sales_id, k_customer
+)
+SELECT {_sql_key('lake_fact_sale', 'CAST(sales_id AS VARCHAR)', 'k_customer')} AS sale_key, sales_id,
+       k_customer AS customer_key,
+       CASE WHEN d IS NOT NULL THEN {_sql_key('lake_dim_date', "strftime(d, '%Y-%m-%d')")} END AS date_key
+FROM s"""
+
+_ROW_TEXT = [
+    "CAST(product_id AS VARCHAR)", "product_name", "description", "category", "CAST(price AS VARCHAR)", "image",
+    "CAST(rating AS VARCHAR)", 'CAST("count" AS VARCHAR)', "CAST(sales_id AS VARCHAR)", "CAST(quantity AS VARCHAR)",
+    "strftime(sale_date, '%Y-%m-%d')", "CAST(month AS VARCHAR)", "CAST(year AS VARCHAR)",
+    "CAST(customer_id AS VARCHAR)", "first_name", "last_name", "email", "phone", "username", "password", "city",
+    "street", 'CAST("number" AS VARCHAR)', "zipcode", "CAST(latitude AS VARCHAR)", "CAST(longitude AS VARCHAR)"]
+
+FACT_SALE_PRODUCT_SQL = f"""WITH f AS ({STAGING_FINAL_SQL}), k AS (SELECT *, {_KEYS_SQL} FROM f WHERE sales_id > 0)
+SELECT {_sql_key('lake_fact_sale_product', *_ROW_TEXT)} AS product_sale_key,
+       {_sql_key('lake_fact_sale', 'CAST(sales_id AS VARCHAR)', 'k_customer')} AS sale_key, k_product AS product_key,
+       price, quantity, price * quantity AS total_sale, "count" AS stock
+FROM k"""

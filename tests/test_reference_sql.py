@@ -25,6 +25,15 @@ PAIRS = [
     (lake.lake_sales_clean, lake.SALES_CLEAN_SQL),
     (lake.lake_staging_initial, lake.STAGING_INITIAL_SQL),
     (lake.lake_staging_sold_only, lake.STAGING_SOLD_ONLY_SQL),
+    (lake.lake_staging_final, lake.STAGING_FINAL_SQL),
+    (lake.lake_staging_keyed, lake.STAGING_KEYED_SQL),
+    (lake.lake_dim_product, lake.DIM_PRODUCT_SQL),
+    (lake.lake_dim_city, lake.DIM_CITY_SQL),
+    (lake.lake_dim_date, lake.DIM_DATE_SQL),
+    (lake.lake_customer_city_key, lake.CUSTOMER_CITY_KEY_SQL),
+    (lake.lake_dim_customer, lake.DIM_CUSTOMER_SQL),
+    (lake.lake_fact_sale, lake.FACT_SALE_SQL),
+    (lake.lake_fact_sale_product, lake.FACT_SALE_PRODUCT_SQL),
     (baskets.non_buying_users, baskets.NON_BUYING_USERS_SQL),
     (baskets.unsold_products, baskets.UNSOLD_PRODUCTS_SQL),
     (quality.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_SQL),
