@@ -50,32 +50,32 @@ def running_totals(df: DataFrame, keys: list[str], bucket: str, order_by: list[s
 
 
 def consecutive_gaps(df: DataFrame, keys: list[str], time_col: str, bucket: str) -> DataFrame:
-    """Per key: number of distinct times, first and last time, and the largest gap in seconds.
+    """Per key: number of distinct times, first and last time, and the largest gap in microseconds.
 
     ``df`` holds one row per distinct (keys, time) with a non-null time;
     ``bucket`` is a coarser, non-decreasing function of the time.  Gaps
     inside a bucket come from a window over (key, bucket); gaps between
     buckets from a window over the per-bucket first and last times.
     """
-    t = _seconds(F.col(time_col))
+    t = _micros(F.col(time_col))
     inner = Window.partitionBy(*keys, bucket).orderBy(F.col(time_col))
     with_gap = df.withColumn("__gap", t - F.lag(t).over(inner))
     per_bucket = with_gap.groupBy(*keys, bucket).agg(
         F.count(F.lit(1)).alias("__n"), F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
         F.max("__gap").alias("__inner_gap"))
     across = Window.partitionBy(*keys).orderBy(F.col(bucket))
-    per_bucket = per_bucket.withColumn("__edge_gap", _seconds(F.col("__first")) - F.lag(_seconds(F.col("__last"))).over(across))
+    per_bucket = per_bucket.withColumn("__edge_gap", _micros(F.col("__first")) - F.lag(_micros(F.col("__last"))).over(across))
     return per_bucket.groupBy(*keys).agg(
         F.sum("__n").cast("long").alias("times"),
         F.min("__first").alias("first_time"),
         F.max("__last").alias("last_time"),
-        F.greatest(F.max("__inner_gap"), F.max("__edge_gap")).alias("max_gap_seconds"))
+        F.greatest(F.max("__inner_gap"), F.max("__edge_gap")).alias("max_gap_micros"))
 
 
-def _seconds(c: Column) -> Column:
-    """Fractional seconds of a ``timestamp_ntz`` since 1970-01-01 00:00 (zone independent)."""
+def _micros(c: Column) -> Column:
+    """Whole microseconds of a ``timestamp_ntz`` since 1970-01-01 00:00 (zone independent, exact)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, c) / F.lit(1e6)
+    return F.timestamp_diff("MICROSECOND", epoch, c)
 
 
 def global_rank(df: DataFrame, order_by: list[Column], partitions: int, rank_name: str = "rank") -> DataFrame:

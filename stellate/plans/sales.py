@@ -20,7 +20,7 @@ from stellate.plans.retail import build_sales_view
 from stellate.session import shared_dir
 from stellate.sources import read_retail
 
-SECONDS_PER_DAY = 86_400.0
+MICROS_PER_DAY = 86_400_000_000.0
 
 
 def _view(spark: SparkSession, root: str) -> DataFrame:
@@ -133,11 +133,12 @@ def purchase_gap_stats(spark: SparkSession, root: str) -> DataFrame:
     times = view.select("customer_id", "transaction_date").distinct() \
         .withColumn("day", F.col("transaction_date").cast("date"))
     gaps = consecutive_gaps(times, ["customer_id"], "transaction_date", "day")
-    span = F.timestamp_diff("MICROSECOND", F.col("first_time"), F.col("last_time")) / F.lit(1e6 * SECONDS_PER_DAY)
+    micros_per_day = F.lit(MICROS_PER_DAY)
+    span = F.timestamp_diff("MICROSECOND", F.col("first_time"), F.col("last_time")) / micros_per_day
     return gaps.select(
         "customer_id", F.col("times").alias("purchases"),
         F.when(F.col("times") >= 2, span / (F.col("times") - 1)).alias("avg_gap_days"),
-        F.when(F.col("times") >= 2, F.col("max_gap_seconds") / F.lit(SECONDS_PER_DAY)).alias("max_gap_days"))
+        F.when(F.col("times") >= 2, F.col("max_gap_micros") / micros_per_day).alias("max_gap_days"))
 
 
 def running_customer_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stellate.functions import surrogate_key
+from stellate.functions import sql_text, surrogate_key
 from stellate.operators import keep_last, neighbour_times, running_totals
 from stellate.session import new_run_dir
 from stellate.sources import read_retail, write_table
@@ -123,3 +123,35 @@ def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
     write_table(build_customer_history(read_retail(spark, root)["customers"]), f"{run}/dim_customer_history",
                 mode="fail")
     return spark.read.parquet(f"{run}/dim_customer_history")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_CTES = sql_text.cleaned_exports()
+_RENAMED = ", ".join(f'{s} AS {t}' for s, t in RENAMES.items() if s != "CustomerID")
+
+CUSTOMER_UPSERT_SQL = f"""WITH {_CTES}, last AS (
+  SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY _ord DESC) AS rn,
+         count(*) OVER (PARTITION BY CustomerID) AS versions
+  FROM c WHERE CustomerID IS NOT NULL
+)
+SELECT {sql_text.key('dim_customer_current', 'CustomerID')} AS customer_key, CustomerID AS customer_id, {_RENAMED},
+       versions
+FROM last WHERE rn = 1"""
+
+CUSTOMER_HISTORY_SQL = f"""WITH {_CTES}, prev AS (
+  SELECT *, lag(struct_pack({", ".join(f"{a} := {a}" for a in ATTRIBUTES)})) OVER w AS before,
+         row_number() OVER w AS pos
+  FROM c WHERE CustomerID IS NOT NULL
+  WINDOW w AS (PARTITION BY CustomerID ORDER BY _ord)
+), starts AS (
+  SELECT * FROM prev
+  WHERE pos = 1 OR {" OR ".join(f"{a} IS DISTINCT FROM before.{a}" for a in ATTRIBUTES)}
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY _ord) AS version,
+         lead(_ord) OVER (PARTITION BY CustomerID ORDER BY _ord) AS valid_to_ord
+  FROM starts
+)
+SELECT CustomerID AS customer_id, CAST(version AS BIGINT) AS version, _ord AS valid_from_ord, valid_to_ord,
+       valid_to_ord IS NULL AS is_current, {_RENAMED}
+FROM numbered"""

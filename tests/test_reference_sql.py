@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from stellate.plans import baskets, lake, quality, retail
+from stellate.plans import baskets, lake, quality, retail, sales, scd
 
 TABLES = ["shop_customers", "shop_products", "shop_transactions", "store_products", "store_users", "store_carts",
           "cart_feed"]
@@ -42,6 +42,10 @@ PAIRS = [
     (quality.city_variants_report, quality.CITY_SPELLING_VARIANTS_SQL),
     (quality.retail_transactions_validate, quality.SALE_LINE_REASONS_SQL),
     (quality.column_profile, quality.COLUMN_PROFILE_SQL),
+    (scd.dim_customer_upsert, scd.CUSTOMER_UPSERT_SQL),
+    (scd.dim_customer_history, scd.CUSTOMER_HISTORY_SQL),
+    (sales.monthly_cohort_retention, retail.COHORT_RETENTION_SQL),
+    (sales.purchase_gap_stats, retail.PURCHASE_GAPS_SQL),
 ]
 
 
