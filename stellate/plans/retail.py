@@ -360,38 +360,3 @@ LEFT JOIN fp ON tx.ProductID IS NOT DISTINCT FROM fp.ProductID"""
 
 SNOWFLAKE_FACT_SQL = _fact_sql(capped=False)
 STAR_FACT_SQL = _fact_sql(capped=True)
-
-# Customer id and parsed time of every snowflake fact row whose customer resolves.
-_CUSTOMER_TIMES_SQL = f"""WITH {_CTES}, tx AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY TransactionID ORDER BY _ord) AS rn FROM t) WHERE rn = 1
-), fc AS (
-  SELECT DISTINCT CustomerID, 1 AS present FROM c
-)
-SELECT tx.CustomerID AS customer_id, {sql_text.sale_time('tx.Timestamp')} AS ts
-FROM tx JOIN fc ON tx.CustomerID IS NOT DISTINCT FROM fc.CustomerID"""
-
-COHORT_RETENTION_SQL = f"""WITH r AS ({_CUSTOMER_TIMES_SQL}), m AS (
-  SELECT DISTINCT customer_id, year(ts) * 12 + month(ts) - 1 AS mi FROM r WHERE ts IS NOT NULL
-), cohort AS (
-  SELECT customer_id, min(mi) AS ci FROM m GROUP BY customer_id
-), sizes AS (
-  SELECT ci, count(*) AS cohort_size FROM cohort GROUP BY ci
-), active AS (
-  SELECT cohort.ci, CAST(m.mi - cohort.ci AS INTEGER) AS months_since, count(*) AS active
-  FROM m JOIN cohort ON m.customer_id IS NOT DISTINCT FROM cohort.customer_id GROUP BY 1, 2
-)
-SELECT printf('%04d-%02d', active.ci // 12, active.ci % 12 + 1) AS cohort_month, months_since, cohort_size, active,
-       active / cohort_size AS retention
-FROM active JOIN sizes ON active.ci = sizes.ci"""
-
-PURCHASE_GAPS_SQL = f"""WITH r AS ({_CUSTOMER_TIMES_SQL}), d AS (
-  SELECT DISTINCT customer_id, ts FROM r WHERE ts IS NOT NULL
-), g AS (
-  SELECT customer_id, ts, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY customer_id ORDER BY ts)) AS gap_us
-  FROM d
-)
-SELECT customer_id, count(*) AS purchases,
-       CASE WHEN count(*) >= 2 THEN (epoch_us(max(ts)) - epoch_us(min(ts))) / 86400000000.0 / (count(*) - 1) END
-         AS avg_gap_days,
-       CASE WHEN count(*) >= 2 THEN max(gap_us) / 86400000000.0 END AS max_gap_days
-FROM g GROUP BY customer_id"""

@@ -44,8 +44,8 @@ PAIRS = [
     (quality.column_profile, quality.COLUMN_PROFILE_SQL),
     (scd.dim_customer_upsert, scd.CUSTOMER_UPSERT_SQL),
     (scd.dim_customer_history, scd.CUSTOMER_HISTORY_SQL),
-    (sales.monthly_cohort_retention, retail.COHORT_RETENTION_SQL),
-    (sales.purchase_gap_stats, retail.PURCHASE_GAPS_SQL),
+    (sales.monthly_cohort_retention, sales.COHORT_RETENTION_SQL),
+    (sales.purchase_gap_stats, sales.PURCHASE_GAPS_SQL),
 ]
 
 
