@@ -155,3 +155,23 @@ def test_lake_facts(lake_final):
         by_sale.setdefault(r.sale_key, []).append(r.total_sale)
     assert sorted(by_sale[fs[1].sale_key]) == [10.0, 20.0] and by_sale[fs[2].sale_key] == [10.0]
     assert len({r.product_sale_key for r in fsp}) == 3
+
+
+def test_ndjson_fail_fast_rejects_a_corrupt_line(spark, tmp_path):
+    p = tmp_path / "carts.json"
+    p.write_text(CARTS_JSON + '{"id":4,"userId":1,"date":"2020-05-01T00:00:00.000Z","products":[\n')  # cut short on purpose
+    with pytest.raises(Exception):
+        read_ndjson(spark, str(p), schemas.STORE_CARTS).count()
+    assert read_ndjson(spark, str(p), schemas.STORE_CARTS, fail_fast=False).where(F.col("id").isNotNull()).count() == 3
+
+
+def test_declared_table_accepts_a_by_name_subset_append(spark, tmp_path):
+    from stellate.sources import declare_table, write_table
+    path = str(tmp_path / "dim_city")
+    assert declare_table(spark, path, schemas.SNOW_DIM_CITY)
+    assert not declare_table(spark, path, schemas.SNOW_DIM_CITY)
+    subset = spark.createDataFrame([("Lyon", "k1")], "city string, city_key string")
+    audit = write_table(subset, path, mode="append", schema=schemas.SNOW_DIM_CITY)
+    rows = spark.read.parquet(path).collect()
+    assert audit.rows == 1 and len(rows) == 1
+    assert (rows[0].city_key, rows[0].city, rows[0].country, rows[0].country_key) == ("k1", "Lyon", None, None)
