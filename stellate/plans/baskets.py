@@ -141,3 +141,22 @@ UNSOLD_PRODUCTS_SQL = """WITH sold AS (
 SELECT id AS product_id, count(DISTINCT title) AS titles FROM store_products
 WHERE NOT EXISTS (SELECT 1 FROM sold WHERE sold.pid = store_products.id)
 GROUP BY id"""
+
+# Latest version of each cart: the last row of its id in file (scan) order.
+_LATEST_CARTS_SQL = """SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY pos DESC) AS rn
+    FROM (SELECT *, row_number() OVER () AS pos FROM store_carts)
+  ) WHERE rn = 1"""
+
+CART_SIZES_SQL = f"""WITH l AS ({_LATEST_CARTS_SQL})
+SELECT CAST(coalesce(len(products), 0) AS INTEGER) AS lines, count(*) AS carts,
+       CAST(sum(coalesce(list_sum(list_transform(products, lambda x: coalesce(x.quantity, 0))), 0)) AS BIGINT) AS units
+FROM l GROUP BY 1"""
+
+BASKET_PAIRS_SQL = f"""WITH l AS ({_LATEST_CARTS_SQL}), n AS (SELECT count(*) AS total FROM l), e AS (
+  SELECT DISTINCT id, x.productId AS item FROM (SELECT id, unnest(products) AS x FROM l) WHERE x.productId IS NOT NULL
+), pairs AS (
+  SELECT e1.item AS product_a, e2.item AS product_b, count(*) AS carts
+  FROM e e1 JOIN e e2 ON e1.id = e2.id AND e1.item < e2.item GROUP BY 1, 2
+)
+SELECT product_a, product_b, carts, carts / (SELECT total FROM n) AS support FROM pairs WHERE carts >= 2"""

@@ -36,6 +36,8 @@ PAIRS = [
     (lake.lake_fact_sale_product, lake.FACT_SALE_PRODUCT_SQL),
     (baskets.non_buying_users, baskets.NON_BUYING_USERS_SQL),
     (baskets.unsold_products, baskets.UNSOLD_PRODUCTS_SQL),
+    (baskets.cart_size_distribution, baskets.CART_SIZES_SQL),
+    (baskets.basket_pair_counts, baskets.BASKET_PAIRS_SQL),
     (quality.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_SQL),
     (quality.users_coercion_report, quality.COORDINATE_COERCION_FAILURES_SQL),
     (quality.duplicate_key_report, quality.DUPLICATE_KEYS_SQL),
