@@ -1,0 +1 @@
+"""Load pipelines, reports and analytics, each a function of (spark, source folder)."""
