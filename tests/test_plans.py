@@ -109,3 +109,23 @@ def test_results_do_not_depend_on_session_time_zone(spark, small):
             assert len(in_utc[name]) == len(elsewhere[name])
         else:
             assert in_utc[name] == elsewhere[name], name
+
+
+@pytest.mark.parametrize("job_name", ["rfm_scores", "customer_entity_resolution", "lake_staging_final",
+                                      "dim_customer_history"])
+def test_layout_sensitive_jobs_do_not_depend_on_partitioning(spark, small, job_name):
+    from stellate.plans import entities, scd
+    job = {"rfm_scores": sales.rfm_scores, "customer_entity_resolution": entities.customer_entity_resolution,
+           "lake_staging_final": lake.lake_staging_final, "dim_customer_history": scd.dim_customer_history}[job_name]
+
+    def snapshot():
+        # Sums of doubles may differ in their last bits with the summation order, so floats are rounded.
+        return sorted(str(tuple(round(v, 6) if isinstance(v, float) else v for v in r))
+                      for r in job(spark, small).collect())
+    before = snapshot()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert before == after
