@@ -21,6 +21,9 @@ from stellate.session import shared_dir
 from stellate.sources import read_retail
 
 MICROS_PER_DAY = 86_400_000_000.0
+# Revenue sums are doubles whose last bits depend on summation order; rankings compare them at this
+# many decimals so that equal amounts tie (and fall to the stated tie-break) whatever the order.
+TIE_DECIMALS = 6
 
 
 def _view(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +94,7 @@ def top_products_per_category(spark: SparkSession, root: str, top: int = 5) -> D
     per_product = view.groupBy("category", "product_key").agg(
         F.first("product_id").alias("product_id"), F.first("product_name").alias("product_name"),
         _revenue().alias("revenue"), F.sum("quantity").cast("long").alias("units"))
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(),
+    w = Window.partitionBy("category").orderBy(F.round("revenue", TIE_DECIMALS).desc_nulls_last(),
                                                  F.col("product_id").asc_nulls_last(),
                                                  F.col("product_name").asc_nulls_last())
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -188,7 +191,7 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     cid = F.col("customer_id").asc_nulls_first()
     ranked = global_rank(base, [F.col("recency_days").desc(), cid], parts, "r_rank")
     ranked = global_rank(ranked, [F.col("frequency").asc(), cid], parts, "f_rank")
-    ranked = global_rank(ranked, [F.col("monetary").asc(), cid], parts, "m_rank")
+    ranked = global_rank(ranked, [F.round("monetary", TIE_DECIMALS).asc(), cid], parts, "m_rank")
     n = F.lit(total)
     return ranked.select("customer_id", "recency_days", "frequency", "monetary",
                          ntile_of_rank(F.col("r_rank"), n, 5).alias("r_score"),

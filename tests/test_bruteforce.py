@@ -99,7 +99,8 @@ def test_rfm_scores_are_quintiles(spark, small):
     n = len(got)
     for measure, score, worst_first in [("recency_days", "r_score", True), ("frequency", "f_score", False),
                                         ("monetary", "m_score", False)]:
-        order = sorted(got, key=lambda r: ((-r[measure]) if worst_first else r[measure], r["customer_id"]))
+        value = (lambda r: round(r[measure], 6)) if measure == "monetary" else (lambda r: r[measure])
+        order = sorted(got, key=lambda r: ((-value(r)) if worst_first else value(r), r["customer_id"]))
         for rank, r in enumerate(order, 1):
             assert r[score] == bf.ntile(rank, n, 5), (measure, rank)
 
