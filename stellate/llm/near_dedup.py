@@ -11,9 +11,11 @@ hashes of its set under one hash function.
   more than it may miss.  Words and passages that very many documents share
   therefore never bring unrelated documents together.
 * **Groups of many near copies** are not expanded into pairs.  Each class is
-  first compared with a few random members of its lists; the links found join
-  most of a group.  Only classes of a list that are still in different groups
-  are then compared with each other, so no link between groups is lost.
+  first compared with the most central members of its lists (those with the
+  fewest values of their own); the links found join most of a group.  Only
+  classes that are still in different groups are then compared with each
+  other, block by block inside tasks that return links alone, so no link
+  between groups is lost.
 * **Sketches filter**: the union of two sketches estimates their similarity, and
   pairs clearly below the threshold go.  **Full sets decide**: the remaining
   pairs are confirmed by exact Jaccard similarity.
@@ -41,6 +43,7 @@ from stellate.sources import read_source
 
 SKETCH = 64
 HUBS = 3
+BLOCK = 256
 FIRST, SECOND, THIRD = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -88,7 +91,10 @@ def _set_rows(docs: DataFrame, words: int, whole: bool) -> DataFrame:
 
 
 def _rare_lists(sketches: DataFrame, percent: int) -> DataFrame:
-    """(value, doc_id, n): each sketch under its rarest values, as many as leave no room for a missed partner."""
+    """(value, doc_id, n, alone): each sketch under its rarest values, as many as leave no room for a missed partner.
+
+    ``alone`` counts the values that no other sketch has.
+    """
     share = percent / 100
     expected = SKETCH * share
     least = math.floor(expected - 6 * math.sqrt(expected * (1 - share)))
@@ -98,9 +104,9 @@ def _rare_lists(sketches: DataFrame, percent: int) -> DataFrame:
     own = Window.partitionBy("doc_id")
     must_share = F.least(F.ceil(F.col("n") * percent / 100), F.lit(least))
     # Values of one document alone come first in the order of rarity and take up places, but lead nowhere.
-    alone = F.col("held") - F.count(F.lit(1)).over(own)
-    return shared.withColumn("place", F.row_number().over(own.orderBy("docs", "value")) + alone) \
-        .where(F.col("place") <= F.col("held") - must_share + 1).select("value", "doc_id", "n")
+    return shared.withColumn("alone", F.col("held") - F.count(F.lit(1)).over(own)) \
+        .withColumn("place", F.row_number().over(own.orderBy("docs", "value")) + F.col("alone")) \
+        .where(F.col("place") <= F.col("held") - must_share + 1).select("value", "doc_id", "n", "alone")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -121,6 +127,44 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: in
     return checkpointed(both(likely, sets).where(100 * common >= percent * (F.col("a_n") + F.col("b_n") - common)).select("a", "b"))
 
 
+def _still_apart(members: DataFrame, key: str) -> DataFrame:
+    """Those of ``members`` (doc_id, label) whose ``key`` holds several labels, with the most frequent one as ``main``."""
+    sizes = members.groupBy(key, "label").agg(F.count(F.lit(1)).alias("members"))
+    split = sizes.groupBy(key).agg(F.max(F.struct("members", "label")).alias("main"), F.count(F.lit(1)).alias("labels"),
+                                   F.sum("members").alias("members")).where("labels > 1")
+    return members.join(split.select(key, F.col("main.label").alias("main"), "members"), key)
+
+
+def _links_in_blocks(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between members (doc_id, label, main, members) of one ``hub`` with different labels.
+
+    Members outside the main label meet all others, ``BLOCK`` by ``BLOCK`` full sets at a time.
+    """
+    sets = stored(_set_rows(docs.join(members.select("doc_id"), "doc_id", "left_semi"), words, whole=True).select("doc_id", "hashes"), "shingles")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    dealt = members.join(sets, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    columns = ["hub", "doc_id", "label", "hashes"]
+    queries = dealt.where("label <> main").select(*columns, F.col("own").alias("x"), F.col("other").alias("y"), F.lit(True).alias("asks"))
+    others = dealt.select(*columns, F.col("other").alias("x"), F.col("own").alias("y"), F.lit(False).alias("asks"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        rows = table.select(["doc_id", "label", "hashes", "asks"]).to_pandas()
+        ask, rest = rows[rows["asks"]], rows[~rows["asks"]]
+        a, b = [], []
+        if len(ask) and len(rest):
+            sizes = rest["hashes"].map(len).to_numpy()
+            joined, starts = np.concatenate(rest["hashes"].to_numpy()), np.cumsum(sizes) - sizes
+            for doc, label, own in zip(ask["doc_id"], ask["label"], ask["hashes"]):
+                common = np.add.reduceat(np.isin(joined, own).astype(np.int64), starts)
+                near = (100 * common >= percent * (sizes + len(own) - common)) & (rest["label"].to_numpy() != label)
+                b += rest["doc_id"].to_numpy()[near].tolist()
+                a += [doc] * int(near.sum())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return checkpointed(queries.union(others).groupBy("hub", "x", "y").applyInArrow(compare, "a long, b long"))
+
+
 def _similar_size(a: str, b: str, percent: int):
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
@@ -146,26 +190,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     lists = checkpointed(_rare_lists(sketches, percent))
 
     seeds = range(HUBS)
-    hubs = lists.groupBy("value").agg(*[F.min(F.struct(F.xxhash64("doc_id", F.lit(s)), "doc_id", "n")).alias(f"hub{s}") for s in seeds])
-    tried = lists.join(hubs, "value").groupBy("doc_id", "n").agg(*[F.min(f"hub{s}").alias(f"hub{s}") for s in seeds]) \
-        .select("doc_id", "n", F.explode(F.array(*[f"hub{s}" for s in seeds])).alias("hub")) \
+    hubs = lists.groupBy("value").agg(*[F.min(F.struct("alone", F.xxhash64("doc_id", F.lit(s)), "doc_id", "n")).alias(f"hub{s}") for s in seeds])
+    led = checkpointed(lists.join(hubs, "value").groupBy("doc_id", "n").agg(*[F.min(f"hub{s}").alias(f"hub{s}") for s in seeds]))
+    tried = led.select("doc_id", "n", F.explode(F.array(*[f"hub{s}" for s in seeds])).alias("hub")) \
         .where(F.col("hub.doc_id") != F.col("doc_id")).where(_similar_size("n", "hub.n", percent)) \
         .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
     links = _confirmed(tried, sketches, docs, words, percent)
-    listed = lists.select("doc_id").distinct()
-    labels = _groups(listed, links)
-
-    labelled = lists.join(labels, "doc_id")
-    sizes = labelled.groupBy("value", "label").agg(F.count(F.lit(1)).alias("members"))
-    split = sizes.groupBy("value").agg(F.max(F.struct("members", "label")).alias("main"), F.count(F.lit(1)).alias("groups")) \
-        .where("groups > 1").select("value", F.col("main.label").alias("main"))
-    open_lists = checkpointed(labelled.join(split, "value"))
-    x, y = open_lists.where("label <> main").alias("x"), open_lists.alias("y")
-    rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.label") != F.col("y.label"))
+    labels = checkpointed(_groups(led, links).join(led.select("doc_id", F.col("hub0.doc_id").alias("hub")), "doc_id"))
+
+    within = checkpointed(_still_apart(labels, "hub"))
+    links = links.union(_links_in_blocks(within, docs, words, percent))
+    across = checkpointed(_still_apart(lists.select("value", "doc_id", "n").join(labels, "doc_id"), "value"))
+    x, y = across.where("label <> main").alias("x"), across.alias("y")
+    rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.label") != F.col("y.label")) & (F.col("x.hub") != F.col("y.hub"))
                   & ((F.col("y.label") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))) & _similar_size("x.n", "y.n", percent)) \
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = _confirmed(rest.join(tried, ["a", "b"], "left_anti"), sketches, docs, words, percent)
-    labels = _groups(listed, links.union(more))
+    labels = _groups(led, links.union(_confirmed(rest, sketches, docs, words, percent)))
 
     grouped = classes.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left") \
         .select(*same, F.coalesce("label", "first_id").alias("component_id"))
