@@ -40,9 +40,9 @@ SCORES = "doc_id long, score double, toxic_spans array<struct<start:int,end:int>
 class SampleSize:
     """Labelled documents to fit on: at most so many of each label, none longer than ``chars``."""
 
-    toxic: int = 3000
-    clean: int = 4000
-    chars: int = 40_000
+    toxic: int = 2000
+    clean: int = 3000
+    chars: int = 150_000
 
 
 @dataclasses.dataclass
@@ -110,13 +110,14 @@ def suspicious_words(codes: np.ndarray, docs: np.ndarray, words: list[str], toxi
     documents as everywhere) that a feature must reach.
     """
     numbers, owner = _hashed(words)
-    pairs = np.unique(np.stack([docs, codes]), axis=1)
-    by_word = pd.DataFrame({"word": owner, "feature": numbers})
-    held = pd.DataFrame({"doc": pairs[0], "word": pairs[1]}).merge(by_word, on="word")[["doc", "feature"]].drop_duplicates()
+    ends = np.cumsum(np.bincount(owner, minlength=len(words)))
     size = 1 << FEATURE_BITS
-    all_docs = np.bincount(held["feature"], minlength=size).astype(float)
-    hits = np.bincount(held["feature"], toxic[held["doc"]], minlength=size)
-    share, base = np.divide(hits, all_docs, out=np.zeros(size), where=all_docs > 0), toxic.mean()
+    all_docs, hits = np.zeros(size), np.zeros(size)
+    for doc, own in zip(np.unique(docs), np.split(codes, np.flatnonzero(np.diff(docs)) + 1)):
+        held = np.unique(np.concatenate([numbers[ends[w - 1] if w else 0:ends[w]] for w in np.unique(own)]))
+        all_docs[held] += 1
+        hits[held] += toxic[doc]
+    share, base = np.divide(hits, all_docs, out=np.zeros(size), where=all_docs > 0), toxic[np.unique(docs)].mean()
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (np.nan_to_num(hits * np.log(share / base)) + np.nan_to_num((all_docs - hits) * np.log((1 - share) / (1 - base))))
     marked = (ratio >= least) & (share > (1 + base) / 2)
@@ -143,17 +144,18 @@ def fit(texts: list[str], toxic: list[int], class_sizes: tuple[int, int], rounds
     split = [crc32(t.encode()) % 2 for t in texts]
     weights, chain, curve = np.zeros(1 << FEATURE_BITS), np.array([-4.0, 0.0, -4.0]), np.zeros(5)
     curve[0] = np.log((class_sizes[1] + 0.5) / (class_sizes[0] + 0.5))
-    lists = [WORD.findall(t.lower()) for t in texts]
-    sizes = np.array([len(x) for x in lists], int)
-    codes, words = pd.factorize(np.array([w for x in lists for w in x], dtype=object))
+    number: dict[str, int] = {}
+    coded = [np.array([number.setdefault(w, len(number)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
+    sizes, words = np.array([len(x) for x in coded], int), list(number)
+    codes = np.concatenate([np.zeros(0, np.int32), *coded])
     if len(set(toxic)) < 2 or not len(words):
         return ToxicModel(weights, chain, curve)
     docs = np.repeat(np.arange(len(texts)), sizes)
     half = np.array(split, bool)
     learn = ~half[docs]
-    marked = suspicious_words(codes[learn], docs[learn], list(words), np.where(half, 0, label)) if (label[~half] == 1).any() else np.zeros(len(words), bool)
+    marked = suspicious_words(codes[learn], docs[learn], words, np.where(half, 0, label)) if (label[~half] == 1).any() else np.zeros(len(words), bool)
     target = (marked[codes] & (label[docs] == 1))[learn].astype(float)
-    numbers, owner = _hashed(list(words))
+    numbers, owner = _hashed(words)
     own, lengths = codes[learn], sizes[~half]
     follows = np.ones(len(own), bool)
     follows[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
