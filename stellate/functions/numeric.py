@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 # A decimal number: optional sign, digits, optional point and digits,
 # optional exponent, surrounding spaces allowed.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*\z"
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -16,17 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.functions import digits_only, strip_space
-from stellate.session import shared_dir
+from stellate.functions import digits_only, null_if_missing, strip_space
+from stellate.operators.components import connected_components
 from stellate.sources import read_retail
 
-MAX_ROUNDS = 200
-
 
 def contact_edges(customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, contact) links: trimmed lower-case emails and phone digits."""
     ids = customers.where(F.col("CustomerID").isNotNull())
-    email = F.lower(strip_space(F.col("Email")))
+    # Exports pad some tokens, so a missing value may only show after trimming.
+    email = F.lower(null_if_missing(strip_space(F.col("Email"))))
     phone = digits_only(F.col("Phone"))
     edges = ids.select(F.col("CustomerID").alias("customer_id"), F.array(
         F.when(email != "", F.concat(F.lit("e:"), email)),
@@ -35,33 +34,11 @@ def contact_edges(customers: DataFrame) -> DataFrame:
         .where(F.col("contact").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node (``customer_id``) with the smallest id of its component through ``edges``."""
-    shared_dir(nodes.sparkSession)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        contact_label = edges.join(labels, "customer_id").groupBy("contact").agg(F.min("label").alias("clabel"))
-        offered = edges.join(contact_label, "contact").groupBy("customer_id").agg(F.min("clabel").alias("offer"))
-        moved = labels.join(offered, "customer_id", "left").select(
-            "customer_id", "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new"))
-        # Shortcut: a node's new label is itself a node of the component, so take that node's label too.
-        hop = moved.select(F.col("customer_id").alias("via"), F.col("new").alias("hop"))
-        updated = moved.join(hop, moved["new"] == hop["via"], "left").select(
-            "customer_id", F.least(F.col("new"), F.coalesce(F.col("hop"), F.col("new"))).alias("label"),
-            (F.least(F.col("new"), F.coalesce(F.col("hop"), F.col("new"))) < F.col("label")).alias("changed")
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def resolve_customers(customers: DataFrame) -> DataFrame:
     """customer_id, entity_id (smallest id of its group) and entity_size for every non-null id."""
-    nodes = customers.where(F.col("CustomerID").isNotNull()).select(F.col("CustomerID").alias("customer_id")).distinct()
-    labels = connected_components(nodes, contact_edges(customers))
+    nodes = customers.where(F.col("CustomerID").isNotNull()).select(F.col("CustomerID").alias("node")).distinct()
+    links = contact_edges(customers).withColumnsRenamed({"customer_id": "node", "contact": "link"})
+    labels = connected_components(nodes, links).withColumnRenamed("node", "customer_id")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("entity_id"), "entity_size")
 

@@ -33,7 +33,9 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     of ``date`` is checked on the variant form of the body.
     """
     parsed = F.from_json(F.col("body"), MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    variant = F.try_parse_json(F.col("body"))
+    # The parser stops after the first value, so text behind it shows only when the body stands inside another one.
+    inside = [F.try_parse_json(F.concat(F.lit(a), F.col("body"), F.lit(b))) for a, b in (("[", "]"), ('{"m":', "}"))]
+    variant = F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(F.col("body")))
     date_type = F.schema_of_variant(F.try_variant_get(variant, "$.date", "variant"))
     out = feed.withColumns({"msg": parsed, "__v": variant})
     reason = (F.when(F.col("__v").isNull(), F.lit("invalid_json"))

@@ -26,8 +26,6 @@ from stellate.functions.timeparse import half_year
 from stellate.operators import keep_first, lookup
 from stellate.sources import read_retail
 
-STAR_FACT_CAP = 10_000
-
 
 # ---------------------------------------------------------------- keys
 
@@ -179,11 +177,9 @@ def _with_lookups(tx: DataFrame, customers: DataFrame, products: DataFrame, cust
 
 # ---------------------------------------------------------------- facts
 
-def build_star_fact(transactions: DataFrame, customers: DataFrame, products: DataFrame,
-                    cap: int | None = STAR_FACT_CAP) -> DataFrame:
-    """The first ``cap`` sales lines (all when None), one row per transaction, with keys, price and date."""
-    tx = transactions.orderBy("_ord").limit(cap) if cap is not None else transactions
-    tx = keep_first(tx, ["TransactionID"], ["_ord"])
+def build_star_fact(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """All sales lines, one row per transaction, with keys, price and date."""
+    tx = keep_first(transactions, ["TransactionID"], ["_ord"])
     joined = _with_lookups(tx, customers, products, False, False)
     return joined.select(
         transaction_key(F.col("TransactionID")).alias("transaction_key"),
@@ -334,13 +330,12 @@ SELECT {_K('dim_date', sql_text.timestamp_text('ts'))} AS date_key, ts AS transa
 FROM d"""
 
 
-def _fact_sql(capped: bool) -> str:
-    source = "(SELECT * FROM t ORDER BY _ord LIMIT 10000)" if capped else "t"
-    date_col = (f"CAST({sql_text.sale_time('tx.Timestamp')} AS DATE) AS transaction_date, " if capped else "")
-    date_key_col = ("" if capped else
+def _fact_sql(star: bool) -> str:
+    date_col = (f"CAST({sql_text.sale_time('tx.Timestamp')} AS DATE) AS transaction_date, " if star else "")
+    date_key_col = ("" if star else
                     f", {_K('dim_date', sql_text.timestamp_text(sql_text.sale_time('tx.Timestamp')))} AS date_key")
     return f"""WITH {_CTES}, tx AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY TransactionID ORDER BY _ord) AS rn FROM {source}) WHERE rn = 1
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY TransactionID ORDER BY _ord) AS rn FROM t) WHERE rn = 1
 ), fc AS (
   SELECT CustomerID, FirstName, LastName, 1 AS present FROM (
     SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY _ord) AS rn FROM c) WHERE rn = 1
@@ -358,5 +353,5 @@ LEFT JOIN fc ON tx.CustomerID IS NOT DISTINCT FROM fc.CustomerID
 LEFT JOIN fp ON tx.ProductID IS NOT DISTINCT FROM fp.ProductID"""
 
 
-SNOWFLAKE_FACT_SQL = _fact_sql(capped=False)
-STAR_FACT_SQL = _fact_sql(capped=True)
+SNOWFLAKE_FACT_SQL = _fact_sql(star=False)
+STAR_FACT_SQL = _fact_sql(star=True)

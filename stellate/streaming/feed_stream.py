@@ -34,11 +34,11 @@ LATE_ARRIVAL_SECONDS = 86_400
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "cart_feed*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed files of ``folder`` as a stream."""
-    reader = spark.readStream.schema(schemas.CART_FEED).option("pathGlobFilter", file_glob)
+    """The feed under ``folder`` as a stream, whether the table is a file or a folder of part files."""
+    reader = spark.readStream.schema(schemas.CART_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def upsert_log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
@@ -49,11 +49,11 @@ def upsert_log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_upsert_log(spark: SparkSession, log_path: str, keys: list[str], order: list[str]) -> DataFrame | None:
-    """The newest row per key of an upsert log (``order`` breaks ties; the batch id comes first)."""
+    """The newest row per key of an upsert log (highest ``order`` first; the latest batch among equals)."""
     if not path_exists(spark, log_path):
         return None
     log = spark.read.parquet(log_path)
-    return keep_last(log, keys, ["batch", *order]).drop("batch")
+    return keep_last(log, keys, [*order, "batch"]).drop("batch")
 
 
 def _run(query_builder, checkpoint: str):

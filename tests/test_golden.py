@@ -110,8 +110,13 @@ def test_retail_facts(retail_inputs):
     assert fact["T1"].product_key in dim_keys
     star = {r.transaction_id: r for r in retail.build_star_fact(t, c, p).collect()}
     assert star["T1"].transaction_date == dt.date(2024, 1, 6) and star["T2"].sales == 8.0
-    capped = retail.build_star_fact(t, c, p, cap=1).collect()
-    assert [r.transaction_id for r in capped] == ["T1"]
+
+
+def test_star_fact_keeps_every_sale(spark, retail_inputs):
+    t = retail_inputs["transactions"]
+    many = t.limit(1).drop("TransactionID", "_ord").crossJoin(
+        spark.range(10_500).selectExpr("id AS _ord", "concat('S', id) AS TransactionID")).select(t.columns)
+    assert retail.build_star_fact(many, retail_inputs["customers"], retail_inputs["products"]).count() == 10_500
 
 
 def test_lake_staging_counts(lake_final):
