@@ -42,7 +42,7 @@ class SampleSize:
 
     toxic: int = 2000
     clean: int = 3000
-    chars: int = 150_000
+    chars: int = 60_000
 
 
 @dataclasses.dataclass
@@ -126,11 +126,11 @@ def suspicious_words(codes: np.ndarray, docs: np.ndarray, words: list[str], toxi
 
 def _document_terms(chance: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    total = np.bincount(doc, chance, minlength=len(sizes))
+    # Faint chances count for nothing, or those of very long texts would add up.
+    total = np.bincount(doc, np.where(chance >= 0.1, chance, 0), minlength=len(sizes))
     peak = np.zeros(len(sizes))
     np.maximum.at(peak, doc, chance)
-    return np.stack([np.ones(len(sizes)), np.log1p(total), np.log1p(1000 * total / np.maximum(sizes, 1)) / 5, peak,
-                     np.log1p(sizes) / 10], axis=1)
+    return np.stack([np.ones(len(sizes)), np.log1p(total), np.log1p(1000 * total / np.maximum(sizes, 1)) / 5, peak], axis=1)
 
 
 def fit(texts: list[str], toxic: list[int], class_sizes: tuple[int, int], rounds: int = 60) -> ToxicModel:
@@ -142,7 +142,7 @@ def fit(texts: list[str], toxic: list[int], class_sizes: tuple[int, int], rounds
     """
     label = np.array(toxic, int)
     split = [crc32(t.encode()) % 2 for t in texts]
-    weights, chain, curve = np.zeros(1 << FEATURE_BITS), np.array([-4.0, 0.0, -4.0]), np.zeros(5)
+    weights, chain, curve = np.zeros(1 << FEATURE_BITS), np.array([-4.0, 0.0, -4.0]), np.zeros(4)
     curve[0] = np.log((class_sizes[1] + 0.5) / (class_sizes[0] + 0.5))
     number: dict[str, int] = {}
     coded = [np.array([number.setdefault(w, len(number)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
@@ -177,11 +177,17 @@ def fit(texts: list[str], toxic: list[int], class_sizes: tuple[int, int], rounds
     part = np.bincount(goal, minlength=2)
     weight = np.where(goal == 1, class_sizes[1] / max(1, part[1]), class_sizes[0] / max(1, part[0]))
     weight /= weight.mean() or 1
-    for _ in range(30):  # Newton steps
+    def loss(c: np.ndarray) -> float:
+        return float(weight @ (np.logaddexp(0, terms @ c) - goal * (terms @ c)) + 0.05 * c @ c)
+
+    for _ in range(40):  # Newton's method; a step that does not help is halved
         p = 1 / (1 + np.exp(-np.clip(terms @ curve, -30, 30)))
         slope = terms.T @ (weight * (goal - p)) - 0.1 * curve
-        bend = (terms * (weight * p * (1 - p))[:, None]).T @ terms + 0.1 * np.eye(5)
-        curve = curve + np.clip(np.linalg.solve(bend, slope), -2, 2)
+        bend = (terms * (weight * p * (1 - p))[:, None]).T @ terms + 0.1 * np.eye(4)
+        step = np.linalg.solve(bend, slope)
+        while loss(curve + step) > loss(curve) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        curve = curve + step
     return ToxicModel(weights, chain, curve)
 
 
