@@ -33,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.llm.blocks import text_blocks
@@ -109,6 +109,12 @@ def _rare_lists(sketches: DataFrame, percent: int) -> DataFrame:
         .where(F.col("place") <= F.col("held") - must_share + 1).select("value", "doc_id", "n", "alone")
 
 
+def _least_common(union, percent: int):
+    """How many of the ``union`` smallest values of two sets both must hold, less six standard deviations."""
+    share = percent / 100
+    return union * share - 6 * math.sqrt(share * (1 - share)) * union ** 0.5
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose full sets reach the threshold."""
     def both(frame: DataFrame, sets: DataFrame) -> DataFrame:
@@ -119,9 +125,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: in
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.slice(F.array_sort(F.array_union("a_set", "b_set")), 1, SKETCH)
     near = F.size(F.array_intersect(F.array_intersect("a_set", "b_set"), union))
-    share = percent / 100
-    slack = 6 * math.sqrt(share * (1 - share))
-    likely = checkpointed(both(pairs, sketches).where(near >= F.size(union) * share - slack * F.sqrt(F.size(union))).select("a", "b"))
+    likely = checkpointed(both(pairs, sketches).where(near >= _least_common(F.size(union), percent)).select("a", "b"))
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(_set_rows(docs.join(needed, "doc_id", "left_semi"), words, whole=True).select("doc_id", "n", "hashes"), "shingles")
     return checkpointed(both(likely, sets).where(100 * common >= percent * (F.col("a_n") + F.col("b_n") - common)).select("a", "b"))
@@ -130,39 +134,63 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: in
 def _still_apart(members: DataFrame, key: str) -> DataFrame:
     """Those of ``members`` (doc_id, label) whose ``key`` holds several labels, with the most frequent one as ``main``."""
     sizes = members.groupBy(key, "label").agg(F.count(F.lit(1)).alias("members"))
-    split = sizes.groupBy(key).agg(F.max(F.struct("members", "label")).alias("main"), F.count(F.lit(1)).alias("labels"),
-                                   F.sum("members").alias("members")).where("labels > 1")
-    return members.join(split.select(key, F.col("main.label").alias("main"), "members"), key)
+    split = sizes.groupBy(key).agg(F.max(F.struct("members", "label")).alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    return members.join(split.select(key, F.col("main.label").alias("main")), key)
 
 
-def _links_in_blocks(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between members (doc_id, label, main, members) of one ``hub`` with different labels.
+def _in_blocks(members: DataFrame, sets: DataFrame) -> GroupedData:
+    """Members (hub, doc_id, label, main) with their sets, dealt so that those outside the main label meet all others of their hub.
 
-    Members outside the main label meet all others, ``BLOCK`` by ``BLOCK`` full sets at a time.
+    A group holds about ``BLOCK`` members that ask and ``BLOCK`` that they are compared with.
     """
-    sets = stored(_set_rows(docs.join(members.select("doc_id"), "doc_id", "left_semi"), words, whole=True).select("doc_id", "hashes"), "shingles")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = members.join(sets, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    sizes = members.groupBy("hub").agg(F.ceil(F.count_if(F.col("label") != F.col("main")) / BLOCK).cast("int").alias("x_blocks"),
+                                       F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("y_blocks"))
+    dealt = members.join(sizes.where("x_blocks > 0"), "hub").join(sets.select("doc_id", "hashes"), "doc_id")
     columns = ["hub", "doc_id", "label", "hashes"]
-    queries = dealt.where("label <> main").select(*columns, F.col("own").alias("x"), F.col("other").alias("y"), F.lit(True).alias("asks"))
-    others = dealt.select(*columns, F.col("other").alias("x"), F.col("own").alias("y"), F.lit(False).alias("asks"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        rows = table.select(["doc_id", "label", "hashes", "asks"]).to_pandas()
-        ask, rest = rows[rows["asks"]], rows[~rows["asks"]]
+    x, y = (F.pmod(F.xxhash64("doc_id"), F.col(c)).cast("int") for c in ("x_blocks", "y_blocks"))
+    every_x, every_y = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("x_blocks", "y_blocks"))
+    asking = dealt.where("label <> main").select(*columns, x.alias("x"), every_y.alias("y"), F.lit(True).alias("asks"))
+    others = dealt.select(*columns, every_x.alias("x"), y.alias("y"), F.lit(False).alias("asks"))
+    return asking.union(others).groupBy("hub", "x", "y")
+
+
+def _meetings(table: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each asking member of a block: its id and set size, then ids, set sizes and common values of members with other labels."""
+    rows = table.select(["doc_id", "label", "hashes", "asks"]).to_pandas()
+    ask, rest = rows[rows["asks"]], rows[~rows["asks"]]
+    if not len(ask) or not len(rest):
+        return
+    ids, labels, sizes = rest["doc_id"].to_numpy(), rest["label"].to_numpy(), rest["hashes"].map(len).to_numpy()
+    joined, starts = np.concatenate(rest["hashes"].to_numpy()), np.cumsum(sizes) - sizes
+    for doc, label, own in zip(ask["doc_id"], ask["label"], ask["hashes"]):
+        common = np.add.reduceat(np.isin(joined, own).astype(np.int64), starts)
+        apart = labels != label
+        yield doc, len(own), ids[apart], sizes[apart], common[apart]
+
+
+def _links_in_blocks(members: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between members (doc_id, label, main) of one ``hub`` with different labels.
+
+    Sketches tell which members may have a partner at all; only those are compared by their full sets.
+    """
+    def hopeful(table: pa.Table) -> pa.Table:
+        found = set()
+        for doc, size, ids, sizes, common in _meetings(table):
+            near = ids[common >= _least_common(np.minimum(sizes + size - common, SKETCH), percent)]
+            found.update(near.tolist(), [doc] if len(near) else [])
+        return pa.table({"doc_id": pa.array(sorted(found), pa.int64())})
+
+    def linked(table: pa.Table) -> pa.Table:
         a, b = [], []
-        if len(ask) and len(rest):
-            sizes = rest["hashes"].map(len).to_numpy()
-            joined, starts = np.concatenate(rest["hashes"].to_numpy()), np.cumsum(sizes) - sizes
-            for doc, label, own in zip(ask["doc_id"], ask["label"], ask["hashes"]):
-                common = np.add.reduceat(np.isin(joined, own).astype(np.int64), starts)
-                near = (100 * common >= percent * (sizes + len(own) - common)) & (rest["label"].to_numpy() != label)
-                b += rest["doc_id"].to_numpy()[near].tolist()
-                a += [doc] * int(near.sum())
+        for doc, size, ids, sizes, common in _meetings(table):
+            near = ids[100 * common >= percent * (sizes + size - common)]
+            a += [doc] * len(near)
+            b += near.tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return checkpointed(queries.union(others).groupBy("hub", "x", "y").applyInArrow(compare, "a long, b long"))
+    open_ids = checkpointed(_in_blocks(members, sketches).applyInArrow(hopeful, "doc_id long").distinct())
+    sets = stored(_set_rows(docs.join(open_ids, "doc_id", "left_semi"), words, whole=True).select("doc_id", "hashes"), "shingles")
+    return checkpointed(_in_blocks(members.join(open_ids, "doc_id", "left_semi"), sets).applyInArrow(linked, "a long, b long"))
 
 
 def _similar_size(a: str, b: str, percent: int):
@@ -199,7 +227,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labels = checkpointed(_groups(led, links).join(led.select("doc_id", F.col("hub0.doc_id").alias("hub")), "doc_id"))
 
     within = checkpointed(_still_apart(labels, "hub"))
-    links = links.union(_links_in_blocks(within, docs, words, percent))
+    links = links.union(_links_in_blocks(within, sketches, docs, words, percent))
     across = checkpointed(_still_apart(lists.select("value", "doc_id", "n").join(labels, "doc_id"), "value"))
     x, y = across.where("label <> main").alias("x"), across.alias("y")
     rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.label") != F.col("y.label")) & (F.col("x.hub") != F.col("y.hub"))
