@@ -27,36 +27,39 @@ def upsert_key(customer_id: Column) -> Column:
     return surrogate_key("dim_customer_current", customer_id)
 
 
-def upsert_customers(stored: DataFrame | None, export: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_customers(stored: DataFrame | None, export: DataFrame, delivery: int = 1) -> tuple[DataFrame, DataFrame]:
     """Apply an export as upserts keyed by CustomerID, in ``_ord`` order.
 
+    ``delivery`` numbers the exports in the order of their arrival, since each
+    of them numbers its rows from the start.
+
     Returns (new stored table, rejected rows).  Each id keeps one row: the
     attributes of its highest-``_ord`` row, the number of rows applied so
     far (``versions``) and its existing key.  Rows at or below an id's
-    stored ``last_ord`` were applied before and are skipped, so applying
-    the same export twice changes nothing.
+    stored (``last_delivery``, ``last_ord``) were applied before and are
+    skipped, so applying the same export twice changes nothing.
     """
     rejected = export.where(F.col("CustomerID").isNull())
     rows = export.where(F.col("CustomerID").isNotNull())
     if stored is not None:
-        seen = stored.select(F.col("customer_id").alias("__id"), F.col("last_ord").alias("__last"))
+        seen = stored.select(F.col("customer_id").alias("__id"), F.struct("last_delivery", "last_ord").alias("__last"))
         rows = rows.join(seen, rows["CustomerID"] == seen["__id"], "left") \
-            .where(F.col("__last").isNull() | (F.col("_ord") > F.col("__last"))).drop("__id", "__last")
+            .where(F.col("__last").isNull() | (F.struct(F.lit(delivery), F.col("_ord")) > F.col("__last"))).drop("__id", "__last")
     counts = rows.groupBy(F.col("CustomerID").alias("__cid")).agg(F.count(F.lit(1)).alias("__new"))
     latest = keep_last(rows, ["CustomerID"], ["_ord"])
     latest = latest.join(counts, latest["CustomerID"] == counts["__cid"]).drop("__cid")
-    changes = latest.select(*[F.col(s).alias(t) for s, t in RENAMES.items()], F.col("_ord").alias("last_ord"),
+    changes = latest.select(*[F.col(s).alias(t) for s, t in RENAMES.items()], F.lit(delivery).alias("last_delivery"), F.col("_ord").alias("last_ord"),
                             F.col("__new").alias("new_rows"))
     if stored is None:
         merged = changes.select(upsert_key(F.col("customer_id")).alias("customer_key"), *RENAMES.values(),
-                                F.col("new_rows").alias("versions"), "last_ord")
+                                F.col("new_rows").alias("versions"), "last_delivery", "last_ord")
         return merged, rejected
     old = stored.select(*[F.col(c).alias(f"__old_{c}") for c in ["customer_key", "customer_id", "versions"]])
     j = changes.join(old, changes["customer_id"] == old["__old_customer_id"], "left")
     updated = j.select(F.coalesce(F.col("__old_customer_key"), upsert_key(F.col("customer_id"))).alias("customer_key"),
                        *RENAMES.values(),
                        (F.coalesce(F.col("__old_versions"), F.lit(0)) + F.col("new_rows")).alias("versions"),
-                       "last_ord")
+                       "last_delivery", "last_ord")
     untouched = stored.join(changes.select(F.col("customer_id").alias("__cid")),
                             stored["customer_id"] == F.col("__cid"), "left_anti")
     return untouched.select(*updated.columns).unionByName(updated), rejected

@@ -1,12 +1,14 @@
 """Round trips through stored tables, and held-out checks of the model jobs."""
 
 from collections import defaultdict
+from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from stellate.plans import lake, loads, models
+from stellate.plans import lake, loads, models, scd
 from stellate.session import new_run_dir
+from stellate.sources import schemas
 from tests.test_bruteforce import close, rows
 
 
@@ -60,9 +62,9 @@ def test_demand_forecast_beats_zero_on_held_out_weeks(spark, data_root):
     root = f"{data_root}/sf0.01"
     t = models.read_retail(spark, root)
     daily = models.daily_category_units(t["transactions"], t["products"])
-    last = daily.agg(F.max("day")).first()[0]
-    cutoff = last - __import__("datetime").timedelta(days=28)
-    fc = models.forecast_from_history(daily.where(F.col("day") <= cutoff), cutoff, 28)
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    cutoff = last - timedelta(days=28)
+    fc = models.forecast_from_history(daily.where(F.col("day") <= cutoff), first, cutoff, 28)
     actual = {(r["category"], r["day"]): r["units"] for r in rows(daily.where(F.col("day") > cutoff))}
     err_model = err_zero = 0.0
     for r in rows(fc):
@@ -83,11 +85,49 @@ def test_segments_and_recommendations_are_well_formed(spark, small):
     assert means == sorted(means)
     recs = rows(models.product_recommendations(spark, small))
     catalogue = {r["id"] for r in rows(spark.read.parquet(f"{small}/store_products.parquet").select("id"))}
+    users = {r["id"] for r in rows(spark.read.parquet(f"{small}/store_users.parquet").select("id"))}
     by_user = defaultdict(list)
     for r in recs:
         by_user[r["user_id"]].append(r)
-        assert r["product_id"] in catalogue or r["product_id"] is not None
+    assert set(by_user) == users
     for rs in by_user.values():
         rs.sort(key=lambda r: r["rank"])
-        assert [r["rank"] for r in rs] == list(range(1, len(rs) + 1)) and len(rs) <= 10
-        assert all(a["score"] >= b["score"] for a, b in zip(rs, rs[1:]))
+        assert [r["rank"] for r in rs] == list(range(1, min(10, len(catalogue)) + 1))
+        assert len({r["product_id"] for r in rs}) == len(rs) and {r["product_id"] for r in rs} <= catalogue
+        scores = [r["score"] for r in rs if r["score"] is not None]
+        assert scores == sorted(scores, reverse=True)
+
+
+def test_recommendations_for_large_ids_and_users_without_purchases(spark):
+    big = 1 << 40
+    prefs = spark.createDataFrame([(big + u, big + u % 3 + k, 1.0) for u in range(12) for k in range(2)] + [(5, big, 1.0)],
+                                  "user_id long, product_id long, units float")
+    users = spark.createDataFrame([(big + u,) for u in range(13)], "user_id long")
+    products = spark.createDataFrame([(big + p,) for p in range(5)], "product_id long")
+    for given in (prefs, prefs.limit(0)):
+        found = defaultdict(dict)
+        for r in rows(models.recommend(given, users, products, top=4)):
+            found[r["user_id"]][r["rank"]] = r["product_id"]
+        assert set(found) == {big + u for u in range(13)}
+        assert all(set(x) == {1, 2, 3, 4} and len(set(x.values())) == 4 for x in found.values())
+    assert found[big + 12] == {i + 1: big + i for i in range(4)}
+
+
+def test_forecast_covers_every_category_ever_sold(spark):
+    sold = [("a", date(2024, 1, d), 7.0 if d % 7 == 1 else 0.0) for d in range(1, 29)] + [(None, date(2024, 1, 28), 1.0), ("old", date(2020, 1, 1), 5.0)]
+    daily = spark.createDataFrame(sold, "category string, day date, units double")
+    found = {(r["category"], r["horizon_day"]): r["units_forecast"] for r in rows(models.forecast_from_history(daily, date(2020, 1, 1), date(2024, 1, 28)))}
+    assert set(found) == {(c, h) for c in ("a", None, "old") for h in range(1, 29)}
+    assert found["a", 1] > 1 and all(found["a", h] == 0 for h in range(2, 8)) and found["a", 8] == found["a", 1]
+
+
+def test_each_delivery_updates_customers_once(spark):
+    def export(*people):
+        filler = dict.fromkeys(["LastName", "Phone", "Address", "City", "Country", "Gender"])
+        return spark.createDataFrame([{"_ord": i, "CustomerID": c, "FirstName": c, "Email": e, "Age": 30, **filler} for i, (c, e) in enumerate(people)],
+                                     schemas.SHOP_CUSTOMERS)
+    first, second = export(("x", "1"), ("y", "1"), ("x", "2")), export(("x", "3"), ("z", "1"))
+    stored = None
+    for delivery, given in ((1, first), (1, first), (2, second), (2, second), (1, first)):
+        stored = scd.upsert_customers(stored, given, delivery)[0].checkpoint()
+    assert {(r["customer_id"], r["email"], r["versions"]) for r in rows(stored)} == {("x", "3", 3), ("y", "1", 1), ("z", "1", 1)}
