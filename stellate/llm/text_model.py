@@ -1,32 +1,32 @@
-"""Score texts with a language model that mixes hashed-context bit predictors.
-
-A text is a sequence of words and an end.  The model predicts the spelling of a
-word bit by bit.  Each predictor looks at one context (the last one, two or
-three bytes, or the whole word so far), hashed to a slot that holds how often
-each bit followed it in training words.  Their predictions are combined in the
-logistic domain by weights that a gate selects (how many contexts have been
-seen before), learnt online, bit after bit; a last table refines the result by
-what followed when the mix had said the same before.
-
-Words met in training also have their frequency, overall and per kind of text.
-The kind is a hashed context again: the most frequent longer word of a training
-text, which mostly tells its language.  A text to be scored is averaged over
-all kinds, so nothing about it is given away.  All parts make one proper
-distribution, in which unseen spellings share the probability that
-Good-Turing's rule leaves for new words.  While a text is read, the
-distribution adapts to it: each word raises its own probability further on.
-The order of updates does not change the sum, so a text needs its word counts
-alone.
-
-At scale: word counts are combined per task before the shuffle.  The most
-frequent words (a stated number, so a table of known size) are scored where a
-document is read, and only its rare words are joined with the vocabulary.  All
-texts are scored whole.
+"""Score texts with a language model that mixes the predictions of hashed contexts, bit after bit.
+
+A text is read in its order, as words and an end.  Each word known to the
+vocabulary has a binary code, short for frequent words; any other word is
+announced by a code of its own and then spelt, eight bits a byte.  Every bit is
+predicted by several contexts at once.  For a bit of a word's code these are the
+word frequencies, the one, two and three words before, and the last very common
+word, which tells the language; for a bit of a spelling the word so far, alone
+and after the last common word, and the last one, two and three bytes, which
+reach back into the word before.
+
+A context is hashed to a slot that holds how often each bit followed it in
+training texts.  The predictions are combined in the logistic domain by weights
+that a gate selects (how many contexts have been seen before), learnt online;
+a last table refines the result by what followed when the mix had said the same
+before.  A word outside the code that was met in training has half of its
+probability from its frequency.  While a text is read, the model adapts to it: each word raises its own
+probability further on.
+
+At scale: counts, weights and the refining table are learnt in tasks over all
+training texts and merged.  The slots grow with the corpus up to a number that
+fits a task's memory.  Texts are scored where they are read; only the words
+outside the code are joined with the vocabulary, for their frequencies.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -34,168 +34,308 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm.blocks import text_blocks
 from stellate.llm.storage import stored
 from stellate.sources import read_source
 
-CONTEXTS = 4  # one, two and three bytes, and the word so far
-SLOT_BITS = 19
-FREQUENT_WORDS = 150_000
-MIXER_WORDS = 40_000
+CONTEXTS = 5
+WORDS_BEFORE = ((1,), (1, 2), (1, 2, 3))
+COMMON_WORDS = 200
+CODED_WORDS = 150_000
+END, OTHER = 0, 1  # places of a text's end and of words to be spelt in the code
+MOST_SLOT_BITS = 22  # per context of codes; those of spellings have a quarter as many slots
+TOKENS_PER_TASK = 1 << 22
+SLOTS_PER_ROW = 1 << 15
+PART_TOKENS = 1 << 13  # decided on together, few enough for the processor's cache
 ADAPTATION = 5000.0  # words of a text that weigh as much as the corpus
-KINDS = 8
-OF_KIND = [f"kind_{k}" for k in range(KINDS)]
-KIND_SHARE = 0.8  # of a known word's probability that comes from its frequency in one kind
 REFINE_STEPS = 48
-READINGS = ("row long, doc_id long, learn boolean, n_tokens long, n_bytes long, n_known long, base double, log_chance array<double>, "
-            "rare array<struct<word:binary,n:long>>")
+READINGS = ("row long, doc_id long, learn boolean, n_tokens long, n_bytes long, n_known long, base double, score double, "
+            "rare array<struct<word:binary,n:long,spelt:double>>")
 ODD = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def word_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of a byte's eight bits: slots (contexts x bytes), the bits, and the word of each byte.
+def _hash(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * MIX
+    return (x ^ (x >> np.uint64(27))) * ODD
 
-    A blank ends each word, which makes the spellings a code.
+
+def _squash(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
+
+
+class WordCode:
+    """A Huffman code: for each word the nodes on its way, the bit taken there, and what word frequencies say about it."""
+
+    def __init__(self, words: list[bytes], counts: list[int]):
+        self.number = {word: i for i, word in enumerate(words) if i != OTHER}
+        n = len(words)
+        parent, side, prior = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.int8), np.zeros(2 * n - 1, np.float32)
+        heap = [(max(c, 0.5), i) for i, c in enumerate(counts)]
+        heapq.heapify(heap)
+        for node in range(n, 2 * n - 1):
+            (a, zero), (b, one) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[zero] = parent[one] = node
+            side[one] = 1
+            prior[node] = math.log(b / a)
+            heapq.heappush(heap, (a + b, node))
+        word, at, ways = np.arange(n), np.arange(n), []
+        while len(at):
+            ways.append((word, parent[at], side[at]))
+            inner = parent[at] != 2 * n - 2
+            word, at = word[inner], parent[at][inner]
+        word, node, self.bit = (np.concatenate(x) for x in zip(*ways))
+        order = np.argsort(word, kind="stable")
+        self.bit, node = self.bit[order], node[order]
+        self.key, self.prior = _hash(node.astype(np.uint64)), prior[node]
+        self.size = np.bincount(word, minlength=n)
+        self.first = np.cumsum(self.size) - self.size
+
+
+@dataclasses.dataclass
+class Tokens:
+    """Words and ends of several texts, in order."""
+
+    words: list[bytes]
+    number: np.ndarray  # in the code
+    name: np.ndarray  # a hash that tells words apart
+    text: np.ndarray
+    before: np.ndarray  # hashes of the words before, per context
+
+
+def read_tokens(code: WordCode, texts: list[str]) -> Tokens:
+    words, sizes = [], []
+    for text in texts:
+        own = text.encode().lower().split()
+        words += own
+        words.append(b"")
+        sizes.append(len(own) + 1)
+    number = np.fromiter((code.number.get(w, OTHER) for w in words), np.int64, len(words))
+    name = np.fromiter(map(crc32, words), np.uint64, len(words))
+    text = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    last = {k: np.where(place >= k, np.roll(name, k) + np.uint64(1), np.uint64(0)) for k in (1, 2, 3)}
+    before = np.zeros((CONTEXTS - 1, len(words)), np.uint64)
+    for i, places in enumerate(WORDS_BEFORE, 1):
+        for k in places:
+            before[i] = _hash(before[i] + last[k] + np.uint64(i))
+    common = np.maximum.accumulate(np.where((number > OTHER) & (number < COMMON_WORDS), np.arange(len(words)), -1))
+    common = np.append(-1, common[:-1])
+    before[0] = _hash(np.where(common >= np.arange(len(words)) - place, name[common] + np.uint64(1), np.uint64(0)))
+    return Tokens(words, number, name, text, before)
+
+
+def slots_in_all(slot_bits: int) -> int:
+    return (CONTEXTS - 1 << slot_bits) + (CONTEXTS << slot_bits - 2)
+
+
+def decisions(code: WordCode, slot_bits: int, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray | None, np.ndarray, np.ndarray]]:
+    """All bits of ``tokens``: slots (contexts x bits), what word frequencies say (None in spellings), the bits, and the token of each.
+
+    Word frequencies take the place of the first context, so codes have one row of slots less.
     """
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
+    shift, spelling_shift = np.uint64(64 - slot_bits), np.uint64(66 - slot_bits)
+    base = np.arange(CONTEXTS - 1, dtype=np.int64)[:, None] << slot_bits
+    spelling_base = (CONTEXTS - 1 << slot_bits) + (np.arange(CONTEXTS, dtype=np.int64)[:, None] << slot_bits - 2)
+    for low in range(0, len(tokens.words), PART_TOKENS):
+        number = tokens.number[low:low + PART_TOKENS]
+        size = code.size[number]
+        way = np.repeat(code.first[number] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        slots = (np.repeat(tokens.before[:, low:low + PART_TOKENS], size, axis=1) + code.key[way]) >> shift
+        yield slots.astype(np.int64) + base, code.prior[way], code.bit[way], np.repeat(np.arange(low, low + len(number)), size)
+        spelt = np.flatnonzero(number == OTHER) + low
+        if len(spelt):
+            for slots, bit, word in _spelling([tokens.words[i] for i in spelt], [tokens.words[i - 1] if i else b"" for i in spelt],
+                                              tokens.before[0, spelt], spelling_shift):
+                yield slots.astype(np.int64) + spelling_base, None, bit, spelt[word]
+
+
+def _spelling(words: list[bytes], previous: list[bytes], before: np.ndarray, shift: np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slots, bits and word for each of the eight bits of all bytes; a blank ends each word, which makes the spellings a code."""
+    data = np.frombuffer(b"".join(p[-3:].rjust(3) + b" " + w + b" " for p, w in zip(previous, words)), np.uint8).astype(np.uint64)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     word = np.repeat(np.arange(len(words)), sizes)
+    at = np.arange(len(word)) + 4 * (word + 1)
     start = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    place = np.arange(len(data)) - start
-    last = [np.where(place >= k, np.roll(data, k) + np.uint64(1), np.uint64(0)) for k in (1, 2, 3)]
+    last = [data[at - k] + np.uint64(1) for k in (1, 2, 3)]
+    data = data[at]
     powers = np.multiply.accumulate(np.full(int(sizes.max()), ODD))
-    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[place]))
+    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[np.arange(len(data)) - start]))
     so_far = sums[:-1] - sums[start]
-    contexts = [last[0], last[0] << np.uint64(9) | last[1], last[0] << np.uint64(18) | last[1] << np.uint64(9) | last[2], so_far]
-    contexts = np.stack([(c + np.uint64(i)) * ODD for i, c in enumerate(contexts)])
+    contexts = [so_far, last[0], last[0] << np.uint64(9) | last[1], last[0] << np.uint64(18) | last[1] << np.uint64(9) | last[2], so_far ^ before[word]]
+    contexts = np.stack([_hash(c + np.uint64(i + 11)) for i, c in enumerate(contexts)])
     node = np.ones(len(data), np.uint64)
-    for shift in range(7, -1, -1):
-        mixed = (contexts ^ (contexts >> np.uint64(29))) + node * np.uint64(0xBF58476D1CE4E5B9)
-        slots = ((mixed ^ (mixed >> np.uint64(32))) * ODD) >> np.uint64(64 - SLOT_BITS)
-        bit = data >> np.uint64(shift) & np.uint64(1)
-        yield slots.astype(np.int64), bit.astype(np.int64), word
+    for high in range(7, -1, -1):
+        bit = data >> np.uint64(high) & np.uint64(1)
+        yield (contexts + node * MIX) >> shift, bit.astype(np.int8), word
         node = node << np.uint64(1) | bit
 
 
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
+def _shrunk(counts: np.ndarray, most: int) -> np.ndarray:
+    """Pairs of counts, scaled down where one is above ``most``; what was seen stays seen."""
+    large = np.flatnonzero(counts.max(axis=1) > most)
+    own = counts[large]
+    counts[large] = np.ceil(own * (most / own.max(axis=1, keepdims=True)))
+    return counts
+
+
+def _logits(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    """What a slot's counts say; never 0 for a context that has been seen."""
+    return np.where(ones + zeros > 0, np.log((ones + 0.3) / (zeros + 0.3)) + 1e-6, 0.0).astype(np.float32)
+
+
+ONES, ZEROS = np.arange(1 << 16) >> 8, np.arange(1 << 16) & 255
+LOGIT = _logits(ONES, ZEROS)
+# The same without one zero, and then without one one.
+LOGIT_OF_OTHERS = np.concatenate([_logits(ONES, np.maximum(ZEROS - 1, 0)), _logits(np.maximum(ONES - 1, 0), ZEROS)])
+
+
+class Mixer:
+    """Mixing weights per gate, and the refining table per gate and step of the mixed prediction."""
+
+    def __init__(self):
+        gates = 2 * (CONTEXTS + 1)
+        self.weights = np.full((gates, CONTEXTS), 0.3)
+        self.trust = np.tile(np.eye(CONTEXTS) * 100, (gates, 1, 1))  # second derivatives of the loss so far
+        expected = _squash((np.arange(REFINE_STEPS) + 0.5) * 16 / REFINE_STEPS - 8)
+        self.seen = np.full((gates, REFINE_STEPS), 20.0)
+        self.hits = np.tile(expected * 20, (gates, 1))
+
+    def mix(self, inputs: np.ndarray, spelt: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Gate, mixed prediction (logit) and place in the refining table of each bit."""
+        gate = sum((x != 0).view(np.int8) for x in inputs).astype(np.int64) + spelt * (CONTEXTS + 1)
+        mixed = sum(w.take(gate) * x for w, x in zip(self.weights.T.astype(np.float32), inputs))
+        step = np.clip((mixed + 8) * (REFINE_STEPS / 16), 0, REFINE_STEPS - 1).astype(np.int64)
+        return gate, mixed, gate * REFINE_STEPS + step
+
+    def log_chance(self, inputs: np.ndarray, spelt: bool, bit: np.ndarray) -> np.ndarray:
+        _, mixed, cell = self.mix(inputs, spelt)
+        refined = np.clip(self.hits / self.seen, 1e-4, 1 - 1e-4).ravel()
+        chance = (_squash(mixed) + refined[cell]) / 2
+        return np.log(np.where(bit == 1, chance, 1 - chance))
+
+    def learn(self, inputs: np.ndarray, spelt: bool, bit: np.ndarray) -> None:
+        gate, mixed, cell = self.mix(inputs, spelt)
+        cells = self.seen.size
+        self.seen += np.bincount(cell, minlength=cells).reshape(self.seen.shape)
+        self.hits += np.bincount(cell, bit, minlength=cells).reshape(self.seen.shape)
+        chance = _squash(mixed)
+        error, slope = bit - chance, chance * (1 - chance)
+        for g in np.flatnonzero(np.bincount(gate)):
+            own = np.flatnonzero(gate == g)
+            x = inputs.take(own, axis=1)
+            self.trust[g] += (x * slope.take(own)) @ x.T
+            self.weights[g] += np.linalg.solve(self.trust[g], x @ error.take(own))
+
+    def merge(self, others: list[Mixer]) -> Mixer:
+        """One mixer from those of several tasks, each weighing as much as it has learnt."""
+        if others:
+            start = self.trust.copy()
+            pull = np.einsum("gij,gj->gi", start, self.weights) + sum(np.einsum("gij,gj->gi", o.trust - start, o.weights) for o in others)
+            self.trust = start + sum(o.trust - start for o in others)
+            self.weights = np.linalg.solve(self.trust, pull[..., None])[..., 0]
+            seen, hits = self.seen, self.hits
+            self.seen, self.hits = (seen + sum(o.seen - seen for o in others), hits + sum(o.hits - hits for o in others))
+        return self
 
 
 @dataclasses.dataclass
-class Speller:
-    """Predictions (logits) per context and slot, mixing weights per gate, and the refining table per gate and step."""
-
-    logits: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
-
-    def _mix(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        gate = (inputs != 0).sum(axis=0)
-        return gate, (inputs * self.weights[gate].T).sum(axis=0)
-
-    def _step(self, mixed: np.ndarray) -> np.ndarray:
-        return np.clip((mixed + 8) * REFINE_STEPS / 16, 0, REFINE_STEPS - 1).astype(np.int64)
-
-    def log_chances(self, words: list[bytes]) -> np.ndarray:
-        """Natural logarithm of the probability of each spelling."""
-        total = np.zeros(len(words))
-        for slots, bit, word in word_bits(words):
-            gate, mixed = self._mix(np.stack([self.logits[i, slots[i]] for i in range(CONTEXTS)]))
-            chance = (_squash(mixed) + self.refined[gate, self._step(mixed)]) / 2
-            total += np.bincount(word, np.log(np.where(bit == 1, chance, 1 - chance)), minlength=len(words))
-        return total
-
-
-def fit_speller(ones: np.ndarray, zeros: np.ndarray, words: list[bytes], rate: float = 0.02) -> Speller:
-    """Learn the mixing weights and the refining table online from ``words``, whose own bits are taken out of the counts first."""
-    def logit(one: np.ndarray, zero: np.ndarray) -> np.ndarray:
-        return np.where(one + zero > 0, np.log((one + 0.3) / (zero + 0.3)) + 1e-6, 0.0)
-
-    speller = Speller(logit(ones, zeros).astype(np.float32), np.full((CONTEXTS + 1, CONTEXTS), 0.35),
-                      np.tile(_squash((np.arange(REFINE_STEPS) + 0.5) * 16 / REFINE_STEPS - 8), (CONTEXTS + 1, 1)))
-    hits, seen = speller.refined * 20, np.full(speller.refined.shape, 20.0)
-    for at in range(0, len(words), 200):
-        for slots, bit, _ in word_bits(words[at:at + 200]):
-            inputs = np.stack([logit(np.maximum(ones[i, slots[i]] - bit, 0), np.maximum(zeros[i, slots[i]] - (1 - bit), 0))
-                               for i in range(CONTEXTS)])
-            gate, mixed = speller._mix(inputs)
-            error = bit - _squash(mixed)
-            for g in range(1, CONTEXTS + 1):
-                own = gate == g
-                if own.any():
-                    speller.weights[g] += rate * (inputs[:, own] * error[own]).mean(axis=1) * min(10, own.sum() ** 0.5)
-            np.add.at(hits, (gate, speller._step(mixed)), bit)
-            np.add.at(seen, (gate, speller._step(mixed)), 1)
-    speller.refined = np.clip(hits / seen, 1e-4, 1 - 1e-4)
-    return speller
-
-
-def kind_of(counts: Counter) -> int:
-    """The kind of a text with these words."""
-    longer = [(n, word) for word, n in counts.items() if len(word) > 2]
-    return crc32(max(longer)[1]) % KINDS if longer else 0
+class TextModel:
+    code: WordCode
+    slot_bits: int
+    counts: np.ndarray  # per slot: ones and zeros, a byte each
+    mixer: Mixer
+
+    def inputs(self, tokens: Tokens, learnt: bool) -> Iterator[tuple[np.ndarray, bool, np.ndarray, np.ndarray]]:
+        """Predictions, whether in a spelling, bits and tokens; of ``learnt`` texts each bit is taken out of the counts first."""
+        for slots, prior, bit, token in decisions(self.code, self.slot_bits, tokens):
+            found = self.counts.take(slots)
+            said = LOGIT_OF_OTHERS.take(found + (bit.astype(np.int64) << 16)) if learnt else LOGIT.take(found)
+            yield said if prior is None else np.concatenate([prior[None], said]), prior is None, bit, token
+
+    def log_chances(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithms of the probability of each text, and of each token's spelling.
+
+        Words outside the code get half of their spelling's probability; the other half is for those with a frequency.
+        """
+        chance, spelling = np.where(tokens.number == OTHER, -math.log(2), 0.0), np.zeros(len(tokens.words))
+        for inputs, spelt, bit, token in self.inputs(tokens, False):
+            low = token[0]
+            found = np.bincount(token - low, self.mixer.log_chance(inputs, spelt, bit))
+            chance[low:low + len(found)] += found
+            if spelt:
+                spelling[low:low + len(found)] += found
+        # Earlier occurrences of each word in its text, and all words before it there.
+        order = np.lexsort((tokens.name, tokens.text))
+        fresh = np.append(True, (np.diff(tokens.name[order]) != 0) | (np.diff(tokens.text[order]) != 0))
+        run = np.arange(len(order)) - np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+        earlier = np.empty(len(order))
+        earlier[order] = run
+        place = np.arange(len(order)) - np.searchsorted(tokens.text, tokens.text)
+        adapted = np.log((ADAPTATION * np.exp(np.maximum(chance, -600)) + earlier) / (ADAPTATION + place))
+        return np.bincount(tokens.text, np.where(earlier > 0, adapted, chance + np.log(ADAPTATION / (ADAPTATION + place)))), spelling
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n, kind_0, ...) over ``docs`` (learn, text): all occurrences, and those in each kind of text to learn from.
-
-    The end of a text is the empty word.
-    """
+    """(word, known) over ``docs`` (doc_id, text); the end of a text is the empty word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for learn, texts in text_blocks(batches, 1 << 23):
-            found = [Counter() for _ in range(KINDS + 1)]
-            for own, text in zip(learn, texts):
-                counts = Counter(text.encode().lower().split())
-                counts[b""] += 1
-                found[kind_of(counts) if own else KINDS].update(counts)
-            for kind, counts in enumerate(found):
-                numbers, none = pa.array(counts.values(), pa.int64()), pa.array(np.zeros(len(counts), np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), numbers,
-                                                  *(numbers if k == kind else none for k in range(KINDS))], ["word", "n", *OF_KIND])
-
-    counted = docs.select("learn", "text").mapInArrow(count, "word binary, n long, " + ", ".join(f"{k} long" for k in OF_KIND))
-    return counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in ["n", *OF_KIND]]).withColumn("known", sum((F.col(k) for k in OF_KIND), F.lit(0)))
-
-
-def train_speller(vocabulary: DataFrame) -> Speller:
-    """Count bits per context slot over all distinct training words; the slots are of a fixed number."""
+        for _, texts in text_blocks(batches, 1 << 23):
+            counts = Counter()
+            for text in texts:
+                counts.update(text.encode().lower().split())
+            counts[b""] += len(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "known"])
+
+    return docs.select("doc_id", "text").mapInArrow(count, "word binary, known long").groupBy("word").agg(F.sum("known").alias("known"))
+
+
+def train(docs: DataFrame, code: WordCode, tokens: int) -> TextModel:
+    """Learn from all of ``docs`` (doc_id, text), which have ``tokens`` words and ends."""
+    slot_bits = min(MOST_SLOT_BITS, max(17, math.ceil(math.log2(max(tokens, 1)))))
+    context = docs.sparkSession.sparkContext
+    sent = context.broadcast(code)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, CONTEXTS << SLOT_BITS), np.int64)
-        for batch in batches:
-            words = batch.column(0).to_pylist()
-            for at in range(0, len(words), 5000):
-                for slots, bit, _ in word_bits(words[at:at + 5000]):
-                    for i in range(CONTEXTS):
-                        own = slots[i] + (i << SLOT_BITS)
-                        np.add.at(table, (bit, own), 1)
-        used = np.flatnonzero(table.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *table[:, used])], ["slot", "zeros", "ones"])
-
-    known = vocabulary.where("known > 0").select("word")
-    slots = known.mapInArrow(count, "slot long, zeros long, ones long").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    found = slots.select(F.col("slot").cast("int"), F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow()
-    tables = np.zeros((2, CONTEXTS << SLOT_BITS), np.float32)
-    for i, name in enumerate(("zeros", "ones")):
-        tables[i, found["slot"].to_numpy()] = found[name].to_numpy()
-    zeros, ones = tables.reshape(2, CONTEXTS, 1 << SLOT_BITS)
-    sample = known.orderBy(F.xxhash64("word")).limit(MIXER_WORDS).toArrow()["word"].to_pylist()
-    return fit_speller(ones, zeros, sample)
-
-
-def _rising(chance: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Logarithm of the product of (chance + i) for i below n: what n occurrences of a word are worth, per word and kind."""
-    total = np.log(chance)
-    more = n > 1
-    if more.any():
-        def log_gamma(x):  # Stirling's series after a shift by 8
-            shift = sum(np.log(x + i) for i in range(8))
-            y = x + 8
-            return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
-        total[more] += log_gamma(chance[more] + n[more, None]) - log_gamma(chance[more] + 1)
-    return total
+        counts = np.zeros(2 * slots_in_all(slot_bits), np.int32)
+        for _, texts in text_blocks(batches):
+            for slots, _, bit, _ in decisions(sent.value, slot_bits, read_tokens(sent.value, texts)):
+                np.add.at(counts, (2 * slots + bit).ravel(), np.int32(1))
+        rows = counts.reshape(-1, SLOTS_PER_ROW, 2)
+        for i in np.flatnonzero(rows.any(axis=(1, 2))):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([_shrunk(rows[i], 65535).astype(np.uint16).tobytes()])], ["at", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), np.uint16).astype(np.int64) for x in rows["counts"])
+        zeros, ones = _shrunk(total.reshape(-1, 2), 255).T
+        return pa.table({"at": rows["at"][:1].cast(pa.int32()), "counts": [(ones << 8 | zeros).astype(np.uint16).tobytes()]})
+
+    # A task's counts take the same room however little it reads.
+    docs = docs.select("doc_id", "text")
+    found = docs.coalesce(math.ceil(tokens / TOKENS_PER_TASK) or 1).mapInArrow(count, "at int, counts binary").groupBy("at").applyInArrow(add, "at int, counts binary").toArrow()
+    table = np.zeros(slots_in_all(slot_bits), np.uint16).reshape(-1, SLOTS_PER_ROW)
+    for at, counts in zip(found["at"].to_pylist(), found["counts"]):
+        table[at] = np.frombuffer(counts.as_py(), np.uint16)
+    model = TextModel(code, slot_bits, table.ravel(), Mixer())
+    counted = context.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer()
+        for _, texts in text_blocks(batches):
+            for inputs, spelt, bit, _ in counted.value.inputs(read_tokens(counted.value.code, texts), True):
+                mixer.learn(inputs, spelt, bit)
+        yield pa.RecordBatch.from_arrays([pa.array([x.ravel().tolist()]) for x in vars(mixer).values()], list(vars(mixer)))
+
+    mixers = []
+    for row in docs.mapInArrow(learn, ", ".join(f"{name} array<double>" for name in vars(model.mixer))).collect():
+        mixers.append(Mixer())
+        for name, value in vars(model.mixer).items():
+            setattr(mixers[-1], name, np.array(row[name]).reshape(value.shape))
+    counted.destroy()
+    model.mixer.merge(mixers)
+    return model
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -208,97 +348,52 @@ def score_texts(docs: DataFrame) -> DataFrame:
     If no text is to be learnt from, every spelling is as likely as its bits.
     """
     docs = docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), F.coalesce("text", F.lit("")).alias("text"))
-    vocabulary = stored(count_words(docs), "vocabulary")
-    of = vocabulary.agg(F.sum("known").alias("tokens"), F.count_if(F.col("known") > 0).alias("words"),
-                        F.count_if(F.col("known") == 1).alias("once"), *[F.sum(k).alias(k) for k in OF_KIND],
-                        *[F.sum(F.when(F.col("word") == b"", F.col(k)).otherwise(0)).alias(f"texts_{k}") for k in OF_KIND]).first()
-    tokens, words, once = of["tokens"] or 0, of["words"], of["once"]
-    new = max(once, 1) / max(tokens, 1) if once < tokens else 0.5
-    of_kind = [of[k] or 0 for k in OF_KIND]
-    texts_of_kind = [of[f"texts_{k}"] or 0 for k in OF_KIND]
-
-    def chance_in(kind: int, row):
-        """Probability of a word in texts of a kind, for a table's columns or Arrow's."""
-        share = KIND_SHARE if of_kind[kind] else 0.0
-        return (1 - new) * (share / max(of_kind[kind], 1) * row[OF_KIND[kind]] + (1 - share) / max(tokens, 1) * row["known"]) + new * row["spelt"]
-
-    speller = docs.sparkSession.sparkContext.broadcast(train_speller(vocabulary))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 5000):
-                part = batch.slice(at, 5000)
-                spelt = np.exp(np.maximum(speller.value.log_chances(part.column("word").to_pylist()), -600))
-                yield part.append_column("spelt", pa.array(spelt))
-
-    lexicon = stored(vocabulary.mapInArrow(spell, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vocabulary.schema) + ", spelt double"), "lexicon")
-    top = lexicon.orderBy(F.col("n").desc(), "word").limit(FREQUENT_WORDS).toArrow()
-    values = {c: top[c].to_numpy() for c in ["known", "spelt", *OF_KIND]}
-    frequent = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"].to_pylist())}, values["known"],
-                                                         np.stack([chance_in(k, values) for k in range(KINDS)], axis=1)))
+    lessons = docs.where("learn")
+    vocabulary = stored(count_words(lessons), "vocabulary")
+    of = vocabulary.agg(F.sum("known").alias("tokens"), F.count("*").alias("words"), F.sum(F.when(F.col("word") == b"", F.col("known"))).alias("texts")).first()
+    tokens, words, ends = of["tokens"] or 0, of["words"], of["texts"] or 0
+    # Words met once are spelt, which teaches the model how new words look and how often they come.
+    top = vocabulary.where("known > 1 and word != X''").orderBy(F.col("known").desc(), "word").limit(CODED_WORDS).toArrow()
+    known = np.concatenate([[ends, 0], top["known"].to_numpy()]).astype(np.int64)
+    known[OTHER] = tokens - known.sum()
+    code = WordCode([b"", b"", *top["word"].to_pylist()], known.tolist())
+    model = docs.sparkSession.sparkContext.broadcast(train(lessons, code, tokens))
     smoothed = tokens + 0.1 * (words + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, known, chances = frequent.value
         for keys, texts in text_blocks(batches):
-            n_tokens, n_bytes, rare, at, times, owner = [], [], [], [], [], []
-            for i, text in enumerate(texts):
-                data = text.encode()
-                counts = Counter(data.lower().split())
-                counts[b""] += 1
-                rare.append([])
-                for word, n in counts.items():
-                    w = number.get(word)
-                    if w is None:
-                        rare[i].append({"word": word, "n": n})
-                    else:
-                        at.append(w)
-                        times.append(n)
-                        owner.append(i)
-                n_tokens.append(counts.total())
-                n_bytes.append(len(data))
-            at, times, owner = np.array(at, np.int64), np.array(times, np.float64), np.array(owner, np.int64)
+            found = read_tokens(model.value.code, texts)
+            coded = found.number != OTHER
+            times = known[found.number]
+            score, spelling = model.value.log_chances(found)
+            rare: list[dict[bytes, dict]] = [{} for _ in texts]
+            for i in np.flatnonzero(~coded).tolist():
+                word = found.words[i]
+                rare[found.text[i]].setdefault(word, {"word": word, "n": 0, "spelt": max(spelling[i], -600.0)})["n"] += 1
+            total = lambda values: np.bincount(found.text, values, len(texts))
             columns = {
                 "row": pa.array([k["row"] for k in keys], pa.int64()), "doc_id": pa.array([k["doc_id"] for k in keys], pa.int64()),
-                "learn": pa.array([k["learn"] for k in keys], pa.bool_()), "n_tokens": pa.array(n_tokens, pa.int64()),
-                "n_bytes": pa.array(n_bytes, pa.int64()),
-                "n_known": pa.array(np.bincount(owner, times * (known[at] > 0), len(texts)).astype(np.int64)),
-                "base": pa.array(np.bincount(owner, times * np.log10((known[at] + 0.1) / smoothed), len(texts))),
-                "log_chance": pa.array(np.stack([np.bincount(owner, c, len(texts)) for c in _rising(ADAPTATION * chances[at], times).T], axis=1).tolist()),
-                "rare": pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))}
+                "learn": pa.array([k["learn"] for k in keys], pa.bool_()), "n_tokens": pa.array(np.bincount(found.text, minlength=len(texts))),
+                "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),
+                "n_known": pa.array(total(coded & (times > 0)).astype(np.int64)),
+                "base": pa.array(total(np.where(coded, np.log10((times + 0.1) / smoothed), 0.0))),
+                "score": pa.array(score),
+                "rare": pa.array([list(r.values()) for r in rare], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64()), ("spelt", pa.float64())])))}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "learn").alias("key"), "text")
-    read_rows = stored(numbered.mapInArrow(read, READINGS), "readings")
-    rare = read_rows.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n")
-
-    def worth(chance: Column) -> Column:
-        return F.log(chance) + F.when(F.col("n") > 1, F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("n") - 1), F.lit(0.0),
-                                                                 lambda total, i: total + F.log(chance + i))).otherwise(0.0)
-
-    found = rare.join(lexicon.drop("n"), "word")
-    looked_up = found.groupBy("row").agg(
-        F.sum(F.when(F.col("known") > 0, F.col("n")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("n") * F.log10((F.col("known") + 0.1) / smoothed)).alias("more_base"),
-        *[F.sum(worth(ADAPTATION * chance_in(k, found))).alias(f"more_{k}") for k in range(KINDS)])
-    return _totals(read_rows.drop("rare").join(looked_up, "row", "left"), tokens, texts_of_kind)
-
-
-def _totals(rows: DataFrame, tokens: int, texts_of_kind: list[int]) -> DataFrame:
-    """Add up what frequent and rare words are worth, and average over the kinds of text."""
-    def log_gamma(x: Column) -> Column:
-        y = x + 8
-        return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - sum((F.log(x + i) for i in range(8)), F.lit(0.0))
-
-    all_texts = sum(texts_of_kind) + KINDS
-    by_kind = [F.col("log_chance")[k] + F.coalesce(f"more_{k}", F.lit(0.0)) + math.log((texts_of_kind[k] + 1) / all_texts) for k in range(KINDS)]
-    rows = rows.withColumn("by_kind", F.array(*by_kind)).withColumn("best", F.array_max("by_kind"))
-    average = F.col("best") + F.log(F.aggregate("by_kind", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best"))))
-    length = log_gamma(F.col("n_tokens") + ADAPTATION) - log_gamma(F.lit(ADAPTATION))
-    rows = rows.withColumn("score", (average - length) / math.log(10))
-    return rows.select("doc_id", "learn", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-                       F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-                       "score", (-F.col("score") / math.log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
+    rows = stored(numbered.mapInArrow(read, READINGS), "readings")
+    rare = rows.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n", "r.spelt").join(vocabulary, "word", "left")
+    # Where a word first stands in a text, its frequency among the words outside the code adds to its spelling.
+    frequency = F.coalesce("known", F.lit(0)) / F.lit(max(int(known[OTHER]), 1))
+    looked_up = rare.groupBy("row").agg(F.sum(F.log1p(frequency * F.exp(-F.col("spelt")))).alias("more_score"),
+                                        F.sum(F.when(F.col("known") > 0, F.col("n")).otherwise(0)).alias("more_known"),
+                                        F.sum(F.col("n") * F.log10((F.coalesce("known", F.lit(0)) + 0.1) / smoothed)).alias("more_base"))
+    rows = rows.drop("rare").join(looked_up, "row", "left").withColumn("score", (F.col("score") + F.coalesce("more_score", F.lit(0.0))) / math.log(10))
+    return rows.select(
+        "doc_id", "learn", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        "score", (-F.col("score") / math.log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
 
 
 def scored_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -175,8 +175,19 @@ def test_text_model_counts_and_beats_word_frequencies(spark):
         x = found[i]
         assert (x["n_tokens"], x["n_known"], x["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert np.isclose(x["base_score"], base) and x["score"] < 0
-    chances = text_model.fit_speller(np.zeros((4, 1 << 19)), np.zeros((4, 1 << 19)), [b"ab"]).log_chances([bytes([b]) for b in range(128)])
-    assert np.exp(chances).sum() <= 1
+    code = text_model.WordCode([b"", b"", b"a", b"b"], [3, 2, 2, 1])
+    model = text_model.TextModel(code, 17, np.zeros(text_model.slots_in_all(17), np.uint16), text_model.Mixer())
+    assert np.exp(model.log_chances(text_model.read_tokens(code, [chr(b) for b in range(33, 127)]))[0]).sum() <= 1
+
+
+def test_text_model_reads_words_in_their_order(spark):
+    r = random.Random(2)
+    lines = [[r.choice(WORDS) for _ in range(8)] for _ in range(5)]
+    texts = [" ".join(w for _ in range(10) for w in r.choice(lines)) for _ in range(220)]
+    shuffled = [" ".join(r.sample(t.split(), 80)) for t in texts[200:]]
+    docs = [(i, t, i < 200) for i, t in enumerate(texts + shuffled)]
+    score = {x["doc_id"]: x["score"] for x in text_model.score_texts(spark.createDataFrame(docs, "doc_id long, text string, learn boolean")).collect()}
+    assert all(score[i] > score[i + 20] + 20 for i in range(200, 220))
 
 
 def test_archives_round_trip(spark, tmp_path):
