@@ -9,8 +9,9 @@ in step again, so their embeddings agree in most places.
 A window starts at every word of a document.  Some steps of its walk are
 sampled as its key, and it becomes a candidate where an item has the same key
 at any of its own words; several walks with different random bits and samples
-repeat this until an edited item is very unlikely to be missed.  Walks are as
-long as the items allow: short items get short walks.  Each candidate is then
+repeat this until an edited item is very unlikely to be missed.  A walk has at
+most a third as many steps as its item has words, so that many windows fit
+between the edits of short items too.  Each candidate is then
 confirmed by its exact edit distance to the item.
 
 Documents are read once, whole, without a shuffle.  The keys of the benchmark
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from stellate.llm.blocks import text_blocks
 from stellate.sources import read_source
 
-WALKS = 3
+WALKS = 6
 STEPS = (24, 12, 6, 3, 1)
 SAMPLES = 8
 WINDOWS = 1 << 15  # walked together, few enough for the processor's cache
@@ -103,7 +104,7 @@ class ItemIndex:
             if words := plain_words(text or ""):
                 self.ids.append(item_id)
                 self.words.append(words)
-        self.steps = [next(n for n in STEPS if n <= len(w)) for w in self.words]
+        self.steps = [next(n for n in STEPS if n <= max(1, len(w) // 3)) for w in self.words]
         self.texts = [b" ".join(w).decode() for w in self.words]
         self.tables = {}
         for walk in range(WALKS):

@@ -164,6 +164,20 @@ def test_edit_distance_and_leaks(spark):
     assert all(x["edits"] == 0 and docs[x["doc_id"]][1][x["start"]:x["end"]].rstrip(",") == items[x["item_id"]][1] for x in found if x["doc_id"] < 20)
 
 
+@pytest.mark.parametrize("size", [8, 15, 24, 29, 47, 60, 100])
+def test_edited_items_of_any_length_are_candidates(size):
+    r = random.Random(size)
+    items = [(i, prose(i + 7000, size)) for i in range(100)]
+    index, missed = decontamination.ItemIndex(items), 0
+    for i, text in items:
+        words = text.split()
+        for at in r.sample(range(size), round(0.3 * size)):
+            words[at] += "x"
+        item, _ = index.candidates(decontamination.hash_words([w.encode() for w in words]))
+        missed += i not in item
+    assert missed <= 2
+
+
 def test_text_model_counts_and_beats_word_frequencies(spark):
     docs = [(i, prose(i, 200), i % 10 > 0) for i in range(200)] + [(i, t, None) for i, t, _ in ODD]
     found = {x["doc_id"]: x for x in text_model.score_texts(spark.createDataFrame(docs, "doc_id long, text string, learn boolean")).collect()}
