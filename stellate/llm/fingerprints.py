@@ -8,8 +8,11 @@ branches, so two fingerprints alone tell how alike two texts are and which
 paragraphs differ; the texts are not needed.
 
 Sections and passages end where the content says so (a paragraph whose hash
-ends in 0; a space after a sentence or a table cell), never at fixed
-counts, so an insertion leaves the branches around it unchanged.
+ends in 0; a space after a sentence or a table cell), so an insertion leaves
+the branches around it unchanged.  Where no sentence ends within 100
+characters, a passage ends after a word with a certain last letter, in long
+words after such a letter, and only without any of these at 100 characters.
+So texts that begin with the same 100 characters always have a passage in common.
 
 Everything is a column expression: one pass over the text, no shuffle.
 Null counts as the empty text; an empty text has one empty passage.
@@ -20,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A passage ends after a space that follows one of these signs.
-PASSAGE_END = "(?<=[.!?|] )"
+# The ends of a passage in order of preference; an empty paragraph is one empty passage.
+PASSAGE = r"(?s)\A\z|.{1,100}?(?:(?<=[.!?|] )|\z)|.{30,100}?(?<=[dst] )|.{30,100}?(?<=[dst。、，！？])|.{100}"
 HASH_DIGITS = 16
 ROOT_DIGITS = 64
 
@@ -29,7 +32,7 @@ ROOT_DIGITS = 64
 def fingerprint(text: Column) -> Column:
     """``<root>:<tree>`` with sections parted by ``/``, paragraphs by a space, and 16 hex digits per passage."""
     def branch(paragraph: Column) -> Column:
-        return F.array_join(F.transform(F.split(paragraph, PASSAGE_END),
+        return F.array_join(F.transform(F.regexp_extract_all(paragraph, F.lit(PASSAGE), F.lit(0)),
                                         lambda passage: F.substring(F.md5(passage), 1, HASH_DIGITS)), "")
 
     def node(section: Column) -> Column:

@@ -38,6 +38,14 @@ def test_fingerprints_tell_equal_and_edited_texts(spark):
     assert got[4][0] is False
 
 
+def test_fingerprints_of_long_lines_share_their_unchanged_half(spark):
+    texts = ["onion " * 60, "word$$$ other&&& " * 20, "x" * 300, "河流石头云" * 60, prose(1, 50), "end. " * 50, prose(2, 50) + " "]
+    rows = [(t, t[:len(t) - len(t) // 2] + prose(9, 90)[:len(t) // 2]) for t in texts]
+    p, q = fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))
+    found = spark.createDataFrame(rows, "a string, b string").select(fingerprints.likeness(p, q), fingerprints.same_text(p, q)).collect()
+    assert all(0 < like < 1 and not same for like, same in found)
+
+
 def test_packing_keeps_every_token_once(spark, vocabulary):
     from tokenizers import Tokenizer
     docs = [(i, prose(i, 5 + i * 7), "en") for i in range(40)] + ODD
