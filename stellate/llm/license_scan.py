@@ -44,6 +44,7 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc0": "Licensed under CC0 1.0",
+    "reserved": "All rights reserved",
 }
 
 # Licence rules in order of precedence: the sentences that make up a notice.
@@ -69,6 +70,8 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC0-1.0", ["cc0"]),
 ]
+# Rights are often reserved right before a licence grants some; alone, the words grant nothing.
+RULES = [(name, ["reserved", *parts]) for name, parts in RULES] + RULES + [("Proprietary", ["reserved"])]
 
 LONGEST_SENTENCE = 1000
 
@@ -78,9 +81,14 @@ def normal(sentence: str) -> str:
 
 
 def _sentence_pattern(sentences: dict[str, str]) -> str:
-    """From the opening of a notice to the end of the sentence, a blank line or a line that opens another notice."""
-    openings = "|".join(sorted({r"\W+".join(re.findall("[A-Za-z0-9]+", s)[:4]) for s in sentences.values()}))
-    return (rf"(?is)\b(?:{openings}|licensed\s+under)\b.{{0,{LONGEST_SENTENCE}}}?"
+    """From the opening of a notice to the end of the sentence, a blank line or a line that opens another notice.
+
+    Sentences of up to three words are found whole, whatever follows them.
+    """
+    words = [re.findall("[A-Za-z0-9]+", s) for s in sentences.values()]
+    openings = "|".join(sorted({r"\W+".join(w[:4]) for w in words}))
+    short = "".join(rf"\b{r'\W+'.join(w)}\b|" for w in words if len(w) < 4)
+    return (rf"(?is){short}\b(?:{openings}|licensed\s+under)\b.{{0,{LONGEST_SENTENCE}}}?"
             rf"(?=[.!?](?:\s|$)|\n\s*\n|\n[\s\d*.#/-]*(?:{openings})\b|$)")
 
 

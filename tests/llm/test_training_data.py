@@ -122,6 +122,14 @@ def test_licences_by_their_sentences(spark):
     assert all(found[i]["licenses"] == [] for i, *_ in ODD)
 
 
+def test_reserved_rights(spark):
+    bsd = "\n".join(license_scan.SENTENCES[s] + "." for s in ("bsd-grant", "bsd-source", "bsd-binary"))
+    texts = ["Some text.\nAll rights reserved.", "(c) A. ALL RIGHTS RESERVED by A", f"(c) A. All rights reserved.\n\n{bsd}", "All rights of way"]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    assert [x["licenses"] for x in found] == [["Proprietary"], ["Proprietary"], ["BSD-2-Clause"], []]
+    assert all(x["unknown_notices"] == [] for x in found)
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_against_all_pairs(spark, words):
     r = random.Random(5)
