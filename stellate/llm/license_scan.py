@@ -83,13 +83,14 @@ def normal(sentence: str) -> str:
 def _sentence_pattern(sentences: dict[str, str]) -> str:
     """From the opening of a notice to the end of the sentence, a blank line or a line that opens another notice.
 
+    A notice without such an end nearby goes to the end of its line.
     Sentences of up to three words are found whole, whatever follows them.
     """
     words = [re.findall("[A-Za-z0-9]+", s) for s in sentences.values()]
     openings = "|".join(sorted({r"\W+".join(w[:4]) for w in words}))
     short = "".join(rf"\b{r'\W+'.join(w)}\b|" for w in words if len(w) < 4)
-    return (rf"(?is){short}\b(?:{openings}|licensed\s+under)\b.{{0,{LONGEST_SENTENCE}}}?"
-            rf"(?=[.!?](?:\s|$)|\n\s*\n|\n[\s\d*.#/-]*(?:{openings})\b|$)")
+    return (rf"(?is){short}\b(?:{openings}|licensed\s+under)\b(?:.{{0,{LONGEST_SENTENCE}}}?"
+            rf"(?=[.!?](?:\s|$)|\n\s*\n|\n[\s\d*.#/-]*(?:{openings})\b|$)|[^\n]*)")
 
 
 def license_sequence(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:

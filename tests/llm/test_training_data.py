@@ -130,6 +130,12 @@ def test_reserved_rights(spark):
     assert all(x["unknown_notices"] == [] for x in found)
 
 
+def test_notice_without_an_end_nearby(spark):
+    text = "Licensed under the Foo License\n" + "word\n" * 400
+    found = license_scan.scan_licenses(spark.createDataFrame([(text,)], "text string")).first()
+    assert found["unknown_notices"] == ["Licensed under the Foo License"]
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_against_all_pairs(spark, words):
     r = random.Random(5)
