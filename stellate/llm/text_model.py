@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm.blocks import text_blocks
-from stellate.llm.storage import stored
+from stellate.llm.storage import shuffles_removed, stored
 from stellate.sources import read_source
 
 CONTEXTS = 5
@@ -314,17 +314,19 @@ def train(docs: DataFrame, code: WordCode, tokens: int) -> TextModel:
 
     # A task's counts take the same room however little it reads.
     docs = docs.select("doc_id", "text")
-    found = docs.coalesce(math.ceil(tokens / TOKENS_PER_TASK) or 1).mapInArrow(count, "at int, counts binary").groupBy("at").applyInArrow(add, "at int, counts binary").toArrow()
+    counted = docs.coalesce(math.ceil(tokens / TOKENS_PER_TASK) or 1).mapInArrow(count, "at int, counts binary").groupBy("at").applyInArrow(add, "at int, counts binary")
+    with shuffles_removed(docs.sparkSession):
+        found = counted.toArrow()
     table = np.zeros(slots_in_all(slot_bits), np.uint16).reshape(-1, SLOTS_PER_ROW)
     for at, counts in zip(found["at"].to_pylist(), found["counts"]):
         table[at] = np.frombuffer(counts.as_py(), np.uint16)
     model = TextModel(code, slot_bits, table.ravel(), Mixer())
-    counted = context.broadcast(model)
+    untaught = context.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer()
         for _, texts in text_blocks(batches):
-            for inputs, spelt, bit, _ in counted.value.inputs(read_tokens(counted.value.code, texts), True):
+            for inputs, spelt, bit, _ in untaught.value.inputs(read_tokens(untaught.value.code, texts), True):
                 mixer.learn(inputs, spelt, bit)
         yield pa.RecordBatch.from_arrays([pa.array([x.ravel().tolist()]) for x in vars(mixer).values()], list(vars(mixer)))
 
@@ -333,7 +335,7 @@ def train(docs: DataFrame, code: WordCode, tokens: int) -> TextModel:
         mixers.append(Mixer())
         for name, value in vars(model.mixer).items():
             setattr(mixers[-1], name, np.array(row[name]).reshape(value.shape))
-    counted.destroy()
+    untaught.destroy()
     model.mixer.merge(mixers)
     return model
 
