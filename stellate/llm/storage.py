@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stellate.session import new_run_dir, shared_dir
@@ -17,7 +18,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let Spark delete the shuffle files of an action when it ends, instead of at some later collection of garbage.
 
-    Only for actions whose result is kept elsewhere.
+    Only for actions whose result is kept elsewhere.  Spark settles this when a
+    frame is made, so the frame that the action runs on must be made inside.
     """
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
@@ -43,4 +45,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint for narrow rows; Spark removes its files once the frame is no longer used."""
     shared_dir(df.sparkSession)
     with shuffles_removed(df.sparkSession):
-        return df.checkpoint(eager=True)
+        return df.select("*").checkpoint(eager=True)
+
+
+def fetched(df: DataFrame) -> pa.Table:
+    """All rows of ``df``, which must be few, in the driver."""
+    with shuffles_removed(df.sparkSession):
+        return df.select("*").toArrow()

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm.blocks import text_blocks
-from stellate.llm.storage import shuffles_removed, stored
+from stellate.llm.storage import fetched, stored
 from stellate.sources import read_source
 
 CONTEXTS = 5
@@ -315,8 +315,7 @@ def train(docs: DataFrame, code: WordCode, tokens: int) -> TextModel:
     # A task's counts take the same room however little it reads.
     docs = docs.select("doc_id", "text")
     counted = docs.coalesce(math.ceil(tokens / TOKENS_PER_TASK) or 1).mapInArrow(count, "at int, counts binary").groupBy("at").applyInArrow(add, "at int, counts binary")
-    with shuffles_removed(docs.sparkSession):
-        found = counted.toArrow()
+    found = fetched(counted)
     table = np.zeros(slots_in_all(slot_bits), np.uint16).reshape(-1, SLOTS_PER_ROW)
     for at, counts in zip(found["at"].to_pylist(), found["counts"]):
         table[at] = np.frombuffer(counts.as_py(), np.uint16)

@@ -28,6 +28,7 @@ class ByteBpe:
     def __init__(self, content: str):
         import tiktoken
 
+        self._content = content
         model = json.loads(content)
         of = _byte_of_character()
         special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
@@ -42,7 +43,17 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text as unsigned 32-bit integers; texts of special tokens become those tokens."""
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
+        except ValueError:  # about a million blanks in a row are too much for its pattern search
+            return np.array(self._plain.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @functools.cached_property
+    def _plain(self):
+        """A slower encoder that gives the same ids and takes any text."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self._content)
 
 
 @functools.lru_cache(maxsize=2)

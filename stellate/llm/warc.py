@@ -111,6 +111,9 @@ def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
         buffer += separator
         while True:
             if headers is None:
+                # A payload that ends with a line end leaves blank lines over at the end of its file.
+                while buffer.startswith(b"\r\n"):
+                    del buffer[:2]
                 end = buffer.find(separator)
                 if end < 0:
                     break
