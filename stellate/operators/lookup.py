@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,34 +48,49 @@ def update_from(target: DataFrame, source: DataFrame, on: list[str], assignments
     return out.drop("__matches", *[f"__src_{t}" for t in assignments]).select(*target.columns)
 
 
-def left_join_split(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def fill_nulls_from(target: DataFrame, source: DataFrame, on: dict[str, str], assignments: dict[str, str]) -> DataFrame:
+    """Fill null columns of ``target`` from the ``source`` row with the same key; other values never change.
+
+    ``on`` and ``assignments`` map columns of the target to those of the source.
+    Keys may have several columns, and nulls match nulls.  A row with something
+    to fill whose key occurs in several source rows raises an error.
+    """
+    found = source.groupBy(*[F.col(s).alias(f"__k{i}") for i, s in enumerate(on.values())]).agg(
+        F.count(F.lit(1)).alias("__matches"), F.min(F.struct(*[F.col(s).alias(f"v{i}") for i, s in enumerate(assignments.values())])).alias("__new"))
+    same = reduce(Column.__and__, (target[t].eqNullSafe(found[f"__k{i}"]) for i, t in enumerate(on)))
+    only = F.when(F.col("__matches") > 1, F.raise_error(F.lit(f"several rows have the same {', '.join(on.values())}"))).otherwise(F.col("__matches"))
+    filled = {t: F.coalesce(F.col(t), F.when(only == 1, F.col(f"__new.v{i}"))) for i, t in enumerate(assignments)}
+    return target.join(found, same, "left").select(*[filled[c].alias(c) if c in filled else F.col(c) for c in target.columns])
+
+
+def left_join_split(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                    right_keys: DataFrame | None = None) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` built to survive hot keys on the right.
 
     A plain left outer join cannot split skewed partitions of its right
     side.  This form is an inner join (either side can be split) plus the
-    left rows whose key has no partner, found against the distinct right keys
-    only.  Columns: left's, then right's.
+    left rows whose key has no partner, found against the right keys only.
+    ``right_keys`` (one column) gives those where they can be had without
+    computing ``right`` again.  Columns: left's, then right's.
     """
+    keys = (right.select(right_key) if right_keys is None else right_keys).toDF("__rk").where("__rk is not null").distinct()
     matched = left.join(right, left[left_key] == right[right_key], "inner")
-    right_keys = right.select(F.col(right_key).alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
-    unmatched = left.join(right_keys, left[left_key] == right_keys["__rk"], "left_anti")
+    unmatched = left.join(keys, left[left_key] == keys["__rk"], "left_anti")
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
     return matched.select(*left.columns, *right.columns).unionByName(unmatched.select(*left.columns, *nulls))
 
 
-def full_join_split(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def full_join_split(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                    left_keys: DataFrame | None = None) -> DataFrame:
     """``left FULL JOIN right ON left_key = right_key`` without a skew-bound full outer join.
 
-    Left rows are looked up with a left join whose null-key rows bypass the
-    shuffle, and right rows that no left row references are appended from an
-    anti join against the distinct left keys.  Columns: left's, then right's.
+    A left join, whose left partitions can be split however hot a key is (null
+    included), plus the right rows that no left row refers to, found against the
+    left keys only.  ``left_keys`` (one column) gives those where they can be had
+    without computing ``left`` again.  Columns: left's, then right's.
     """
-    nulls_r = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    keyed = left.where(F.col(left_key).isNotNull())
-    unkeyed = left.where(F.col(left_key).isNull()).select(*left.columns, *nulls_r)
-    looked = keyed.join(right, keyed[left_key] == right[right_key], "left").select(*left.columns, *right.columns)
-    left_keys = left.select(F.col(left_key).alias("__lk")).where(F.col("__lk").isNotNull()).distinct()
-    orphans = right.join(left_keys, right[right_key] == left_keys["__lk"], "left_anti")
-    nulls_l = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
-    return looked.unionByName(unkeyed).unionByName(orphans.select(*nulls_l, *right.columns))
-
+    keys = (left.select(left_key) if left_keys is None else left_keys).toDF("__lk").where("__lk is not null").distinct()
+    looked = left.join(right, left[left_key] == right[right_key], "left").select(*left.columns, *right.columns)
+    orphans = right.join(keys, right[right_key] == keys["__lk"], "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
+    return looked.unionByName(orphans.select(*nulls, *right.columns))

@@ -17,6 +17,8 @@ joins, and a fact row's sale key follows from its (sales_id, customer_key).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -25,7 +27,8 @@ from stellate.functions import parse_instant, surrogate_key, title_case, utc_dat
 from stellate.functions.sql_text import key as _sql_key
 from stellate.operators import (add_null_columns, coerce, explode_records, fill_by_type, flatten_struct,
                                 full_join_split, left_join_split, lookup, mask, nan_to_null)
-from stellate.sources import read_documents, schemas
+from stellate.session import shared_dir
+from stellate.sources import LoadAudit, RunLog, StoredTable, files_state, read_documents, schemas, source_path
 
 STAGING_RENAMES = {"title": "product_name", "rate": "rating", "firstname": "first_name",
                    "lastname": "last_name", "geolocation_lat": "latitude", "geolocation_long": "longitude",
@@ -96,12 +99,15 @@ def build_staging_initial(products_clean: DataFrame, sales_clean: DataFrame, use
 
     Unsold products and users without carts survive with nulls; lines of
     unknown products and empty carts are lost.  Both outer joins are built
-    from inner and anti joins (``operators.lookup``) so that a hot product
-    or user, and the many rows with no user at all, do not land in one task.
+    so that a hot product or user does not land in one task
+    (``operators.lookup``).  What has no partner is found from the pairs of
+    user and product alone, so all other columns of the carts are read once.
     """
     p, s, u = _staging_sides(products_clean, sales_clean, users_clean)
-    ps = left_join_split(p, s, "product_id", "__product_id")
-    psu = full_join_split(ps, u, "__user_id", "customer_id")
+    pairs = s.select("__user_id", "__product_id").distinct()
+    buyers = pairs.join(p.select("product_id"), pairs["__product_id"] == p["product_id"], "left_semi").select("__user_id")
+    ps = left_join_split(p, s, "product_id", "__product_id", right_keys=pairs.select("__product_id"))
+    psu = full_join_split(ps, u, "__user_id", "customer_id", left_keys=buyers)
     return psu.select(*INITIAL_COLUMNS)
 
 
@@ -233,14 +239,29 @@ def build_sale_lines_enriched(final: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a source folder
 
-def _clean(spark: SparkSession, root: str):
-    docs = read_documents(spark, root)
-    return (build_products_clean(docs["products"]), build_sales_clean(docs["carts"]),
-            build_users_clean(docs["users"]))
+def _clean(documents: dict[str, DataFrame]):
+    return (build_products_clean(documents["products"]), build_sales_clean(documents["carts"]),
+            build_users_clean(documents["users"]))
+
+
+def final_staging_of(documents: dict[str, DataFrame]) -> DataFrame:
+    return build_staging_final(build_staging_initial(*_clean(documents)))
 
 
 def staging_final_frame(spark: SparkSession, root: str) -> DataFrame:
-    return build_staging_final(build_staging_initial(*_clean(spark, root)))
+    """Final staging, built once per session for the documents as they are now, and logged with its number of rows.
+
+    It is stored under a name that follows from the files' names, sizes and
+    times, so changed documents are staged anew.
+    """
+    state = files_state(spark, [source_path(root, name) for name in ("store_products", "store_users", "store_carts")])
+    folder = f"{shared_dir(spark)}/document-staging"
+    table = StoredTable(spark, f"{folder}/{state}", schemas.LAKE_STAGING_FINAL)
+    if not table.version():
+        started = time.perf_counter()
+        rows = table.append(final_staging_of(read_documents(spark, root)))
+        RunLog(spark, folder, "documents").add(LoadAudit("staging_final", rows, round(time.perf_counter() - started, 3)))
+    return table.read()
 
 
 def lake_products_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -256,11 +277,11 @@ def lake_users_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_staging_initial(spark: SparkSession, root: str) -> DataFrame:
-    return build_staging_initial(*_clean(spark, root))
+    return build_staging_initial(*_clean(read_documents(spark, root)))
 
 
 def lake_staging_sold_only(spark: SparkSession, root: str) -> DataFrame:
-    return build_staging_sold_only(*_clean(spark, root))
+    return build_staging_sold_only(*_clean(read_documents(spark, root)))
 
 
 def lake_staging_final(spark: SparkSession, root: str) -> DataFrame:

@@ -239,6 +239,19 @@ def build_fact_from_keyed_staging(keyed: DataFrame) -> DataFrame:
         (F.col("Quantity") * F.col("transaction_price")).alias("sales"), "product_key", "customer_key", "date_key")
 
 
+SNOWFLAKE_SALE = ["transaction_id", "quantity", "sales", "product_id", "customer_id", "city", "country", "transaction_date",
+                  "is_weekend"]
+
+
+def join_snowflake(tables: dict[str, DataFrame]) -> DataFrame:
+    """The snowflake fact joined to its dimensions through every key (null beyond a null key), all columns."""
+    out = tables["fact_transaction"].join(tables["dim_product"].select("product_key", "product_id"), "product_key", "left")
+    out = out.join(tables["dim_customer"].select("customer_key", "customer_id", "city_key"), "customer_key", "left")
+    out = out.join(tables["dim_city"].select("city_key", "city", "country_key"), "city_key", "left")
+    out = out.join(tables["dim_country"].select("country_key", "country"), "country_key", "left")
+    return out.join(tables["dim_date"].select("date_key", "transaction_date", "is_weekend"), "date_key", "left")
+
+
 # ---------------------------------------------------------------- jobs over a source folder
 
 def retail_dim_product(spark: SparkSession, root: str) -> DataFrame:

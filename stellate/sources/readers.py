@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from stellate.functions.text import null_missing_tokens
 from stellate.sources import schemas
+from stellate.sources.csv_exports import read_csv_export
 
 SOURCE_ORDER = "_src_order"
 
@@ -51,6 +52,13 @@ def read_retail(spark: SparkSession, root: str, raw: bool = False) -> dict[str,
     return out
 
 
+def read_retail_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The same exports, unchanged, from headered CSV files (``<name>.csv``, each a file or a folder of files)."""
+    return {key: read_csv_export(spark, f"{folder.rstrip('/')}/{name}.csv", schema) for key, name, schema in [
+        ("customers", "shop_customers", schemas.SHOP_CUSTOMERS), ("products", "shop_products", schemas.SHOP_PRODUCTS),
+        ("transactions", "shop_transactions", schemas.SHOP_TRANSACTIONS)]}
+
+
 def read_documents(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Product, user and cart documents with their nested schemas."""
     return {
@@ -82,3 +90,20 @@ def read_ndjson(spark: SparkSession, path: str, schema: StructType, fail_fast: b
     """Newline-delimited JSON documents with an explicit nested schema."""
     mode = "FAILFAST" if fail_fast else "PERMISSIVE"
     return spark.read.schema(schema).option("mode", mode).json(path)
+
+
+def read_documents_json(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Product, user and cart documents from newline-delimited JSON (``<name>.json``, each a file or a folder of files).
+
+    Fields are found by name, and absent ones are null.  A line that is not a
+    JSON document raises an error when it is read; blank lines are skipped.
+    """
+    def documents(name: str, schema: StructType) -> DataFrame:
+        line = F.col("value")
+        checked = F.when(line.rlike(r"^\s*\{[\s\S]*\}\s*$"), line).otherwise(
+            F.raise_error(F.concat(F.lit(f"a line of {name} is not a JSON document: "), F.substring(line, 1, 80))))
+        lines = spark.read.text(f"{folder.rstrip('/')}/{name}.json").where(~line.rlike(r"^\s*$"))
+        return lines.select(F.from_json(checked, schema, {"mode": "FAILFAST"}).alias("d")).select("d.*")
+
+    return {"products": documents("store_products", schemas.STORE_PRODUCTS), "users": documents("store_users", schemas.STORE_USERS),
+            "carts": documents("store_carts", schemas.STORE_CARTS)}

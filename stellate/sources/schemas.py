@@ -6,7 +6,7 @@ the typed warehouse tables (the first column of each is its surrogate key).
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType, TimestampType)
 
 
@@ -55,6 +55,12 @@ SNOW_DIM_DATE = _s(("date_key", S), ("transaction_date", TNTZ), ("is_weekend", B
 SNOW_FACT_TRANSACTION = _s(("transaction_key", S), ("transaction_id", S), ("quantity", L), ("transaction_price", D),
                            ("sales", D), ("product_key", S), ("customer_key", S), ("date_key", S))
 
+# Snowflake model that takes several deliveries: which key each id leads to, and what unsettled facts wait for.
+CUSTOMER_IDS = _s(("customer_id", S), ("customer_key", S), ("city", S), ("country", S), ("city_key", S))
+PRODUCT_IDS = _s(("product_id", S), ("product_key", S), ("price", D))
+DELIVERED_FACT = _s(*((f.name, f.dataType) for f in SNOW_FACT_TRANSACTION.fields), ("delivery", IntegerType()),
+                    ("awaited_product_id", S), ("awaited_customer_id", S))
+
 # Document (lake) model.
 LAKE_STAGING_INITIAL = _s(
     ("product_id", L), ("title", S), ("description", S), ("category", S), ("price", D), ("image", S), ("rate", D),
