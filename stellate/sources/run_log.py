@@ -12,7 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
+from stellate.operators.cleanse import coerce
 from stellate.sources.sinks import LoadAudit
 
 FOLDER = "load_log"
@@ -40,6 +42,6 @@ class RunLog:
 
 
 def read_run_log(spark: SparkSession, warehouse: str, run: str | None = None) -> DataFrame:
-    """Entries of all runs, or of one."""
-    log = spark.read.schema(ENTRY).json(f"{warehouse.rstrip('/')}/{FOLDER}")
+    """Entries of all runs, or of one; ``finished`` is the time at which a table was complete."""
+    log = coerce(spark.read.schema(ENTRY).json(f"{warehouse.rstrip('/')}/{FOLDER}"), StructType().add("finished", TimestampType()))
     return log if run is None else log.where(F.col("run") == run)
