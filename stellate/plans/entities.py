@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.functions import digits_only, null_if_missing, strip_space
+from stellate.functions import digits_only, null_if_missing, strip_space, surrogate_key
 from stellate.operators.components import connected_components
 from stellate.sources import read_retail
 
@@ -45,3 +45,26 @@ def resolve_customers(customers: DataFrame) -> DataFrame:
 
 def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return resolve_customers(read_retail(spark, root)["customers"])
+
+
+def merge_entities(customers: DataFrame, entities: DataFrame) -> DataFrame:
+    """One row per entity with all attributes of its latest export row, nulls included.
+
+    ``entities`` gives the entity of each customer id (:func:`resolve_customers`).
+    The latest row is found by an aggregate, so that an entity with very many
+    rows is reduced before the shuffle.
+    """
+    attributes = [F.col(source).alias(name) for source, name in {
+        "CustomerID": "customer_id", "FirstName": "first_name", "LastName": "last_name", "Email": "email", "Phone": "phone_number",
+        "Address": "address", "City": "city", "Country": "country", "Age": "age", "Gender": "gender"}.items()]
+    rows = customers.join(entities, customers["CustomerID"] == entities["customer_id"]).drop("customer_id")
+    latest = rows.groupBy("entity_id").agg(F.max(F.struct("_ord", *attributes)).alias("latest"), F.max("entity_size").alias("customer_ids"),
+                                           F.count(F.lit(1)).alias("export_rows"))
+    return latest.select(surrogate_key("dim_customer_entity", F.col("entity_id")).alias("customer_key"), "entity_id", "latest.*",
+                         "customer_ids", "export_rows").drop("_ord")
+
+
+def customer_entity_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension with one row per resolved person."""
+    customers = read_retail(spark, root)["customers"]
+    return merge_entities(customers, resolve_customers(customers))

@@ -130,6 +130,34 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("active") / F.col("cohort_size")).alias("retention"))
 
 
+def build_monthly_snapshot(view: DataFrame) -> DataFrame:
+    """Every customer's purchases to date at the end of each month, from the first purchase to the last month of all.
+
+    Sales are first added up per customer and month, so what is ordered and
+    filled up per customer is one row a month, however many purchases there are.
+    """
+    dated = view.where(F.col("customer_key").isNotNull() & F.col("transaction_date").isNotNull()) \
+        .select("customer_id", F.col("transaction_date").cast("date").alias("day"), "sales")
+    bought = dated.groupBy("customer_id", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"), _revenue().alias("revenue"), F.max("day").alias("latest"))
+    end = dated.agg(F.trunc(F.max("day"), "month").alias("end"))
+    customer = Window.partitionBy("customer_id").orderBy("month")
+    # Each month with a purchase also stands for those up to the next one.
+    until = F.coalesce(F.add_months(F.lead("month").over(customer), -1), F.col("end"))
+    so_far = customer.rowsBetween(Window.unboundedPreceding, 0)
+    totals = bought.join(F.broadcast(end)).select(
+        "*", F.sum("transactions").over(so_far).alias("total_transactions"), F.sum("revenue").over(so_far).alias("total_revenue"), until.alias("until"))
+    months = totals.withColumn("at", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))))
+    own = F.col("at") == F.col("month")
+    return months.select("customer_id", F.col("at").alias("month"), F.when(own, F.col("transactions")).otherwise(0).alias("transactions"),
+                         F.when(own, F.col("revenue")).otherwise(0.0).alias("revenue"), "total_transactions", "total_revenue",
+                         F.datediff(F.last_day("at"), "latest").alias("days_since_purchase"))
+
+
+def customer_monthly_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return build_monthly_snapshot(_view(spark, root))
+
+
 def purchase_gap_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: distinct purchase times and the mean and longest gap between consecutive ones, in days."""
     view = _view(spark, root).where(F.col("customer_key").isNotNull() & F.col("transaction_date").isNotNull())

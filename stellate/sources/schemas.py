@@ -61,6 +61,11 @@ PRODUCT_IDS = _s(("product_id", S), ("product_key", S), ("price", D))
 DELIVERED_FACT = _s(*((f.name, f.dataType) for f in SNOW_FACT_TRANSACTION.fields), ("delivery", IntegerType()),
                     ("awaited_product_id", S), ("awaited_customer_id", S))
 
+# Sales of both sources with shared dimensions.
+UNIFIED_TABLES = {"dim_date": _s(("date_key", S), ("sale_date", DT)), "dim_category": _s(("category_key", S), ("category", S)),
+                  "dim_city": _s(("city_key", S), ("city", S)),
+                  "fact_sale": _s(("source", S), ("sale_id", S), ("quantity", L), ("amount", D), ("date_key", S), ("category_key", S), ("city_key", S))}
+
 # Document (lake) model.
 LAKE_STAGING_INITIAL = _s(
     ("product_id", L), ("title", S), ("description", S), ("category", S), ("price", D), ("image", S), ("rate", D),
