@@ -190,14 +190,25 @@ def test_edit_distance_and_leaks(spark):
 def test_edited_items_of_any_length_are_candidates(size):
     r = random.Random(size)
     items = [(i, prose(i + 7000, size)) for i in range(100)]
-    index, missed = decontamination.ItemIndex(items), 0
+    index, missed = decontamination.ItemIndex(items), Counter()
     for i, text in items:
-        words = text.split()
+        some, every, letters = text.split(), text.split(), list(text)
         for at in r.sample(range(size), round(0.3 * size)):
-            words[at] += "x"
-        item, _ = index.candidates(decontamination.hash_words([w.encode() for w in words]))
-        missed += i not in item
-    assert missed <= 2
+            some[at] += "x"
+        for at, word in enumerate(every):
+            cut = r.randrange(len(word) + 1)
+            every[at] = word[:cut] + "x" + word[cut:]
+        for at in r.sample(range(len(letters)), len(letters) // 10):
+            letters[at] = r.choice(["", "x", letters[at] + "x"])
+        for kind, words in (("some", some), ("every", every), ("letters", "".join(letters).split())):
+            missed[kind] += i not in index.candidates([w.encode() for w in words])[0]
+    assert missed["some"] <= 2 and missed["every"] <= 10 and missed["letters"] <= 10, missed
+
+
+def test_items_of_one_repeated_word_are_found_without_a_look_at_every_place():
+    index = decontamination.ItemIndex([(1, "again " * 100)])
+    item, start = index.candidates([b"again"] * 5000)
+    assert len(item) <= 6 * 5000 and {0, 4900} <= set(start.tolist())
 
 
 def test_text_model_counts_and_beats_word_frequencies(spark):
