@@ -25,8 +25,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,7 @@ class Words:
     """A text's words in order, each distinct one looked at only once."""
 
     def __init__(self, words: list[bytes]):
-        distinct = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        distinct: dict[bytes, int] = defaultdict(count().__next__)
         self.number = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
         letters = np.frombuffer(b" " + b" ".join(distinct), np.uint8).astype(np.uint16)
         self.pairs = letters[1:] | letters[:-1] << np.uint16(8)
@@ -95,13 +97,16 @@ def walk_keys(marks: np.ndarray, steps: set[tuple[int, int, int]], windows: int)
     keys = {kind: np.full(windows, kind[0], np.uint64) for kind in steps}
     out = {}
     for step in range(longest):
-        mark = marks[at]
+        mark = marks.take(at)
         for kind in steps:
             if step in read[kind]:
-                keys[kind] = (keys[kind] ^ mark) * ODD
+                keys[kind] ^= mark
+                keys[kind] *= ODD
             if step == kind[0] - 1:
                 out[kind] = (keys[kind] ^ (keys[kind] >> np.uint64(32)), at.copy())
-        at += (mark >> np.uint64(step + 20) & np.uint64(1)).view(np.int64)
+        mark >>= np.uint64(step + 20)
+        mark &= np.uint64(1)
+        at += mark.view(np.int64)
     return out
 
 
@@ -111,18 +116,20 @@ def closest_part(item: str, text: str) -> tuple[int, int]:
     for i, c in enumerate(item):
         places[c] = places.get(c, 0) | 1 << i
     full, top = (1 << len(item)) - 1, 1 << len(item) - 1
-    plus, minus, score, best = full, 0, len(item), (len(item), 0)
-    for end, c in enumerate(text, 1):
-        same = places.get(c, 0)
+    plus, minus, score, best, best_end = full, 0, len(item), len(item), 0
+    for end, same in enumerate(map(places.get, text, repeat(0)), 1):
         across = ((same & plus) + plus) ^ plus | same | minus
         up, down = minus | ~(across | plus) & full, plus & across
-        score += bool(up & top) - bool(down & top)
-        up, down = up << 1 & full, down << 1 & full
+        if up & top:
+            score += 1
+        elif down & top:
+            score -= 1
+            if score < best:
+                best, best_end = score, end
         same |= minus
-        plus, minus = down | ~(same | up) & full, up & same
-        if score < best[0]:
-            best = score, end
-    return best
+        up = up << 1 & full
+        plus, minus = down << 1 & full | ~(same | up) & full, up & same
+    return best, best_end
 
 
 class ItemIndex:
@@ -189,9 +196,9 @@ class ItemIndex:
                     table = self.tables[walk, kind]
                     at = np.flatnonzero(self.seen[walk, kind][keys >> np.uint64(44)])
                     low, high = np.searchsorted(table[0], keys[at], "left"), np.searchsorted(table[0], keys[at], "right")
-                    count = high - low
-                    row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    item, place, at = table[1, row].astype(np.int64), table[2, row].astype(np.int64), np.repeat(at, count) + first
+                    times = high - low
+                    row = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+                    item, place, at = table[1, row].astype(np.int64), table[2, row].astype(np.int64), np.repeat(at, times) + first
                     for part in range(0, len(item), WINDOWS):
                         i, p, w = (x[part:part + WINDOWS] for x in (item, place, at))
                         pairs.append(np.stack([i, w - p])[:, self.alike(two, i, p, w)])
