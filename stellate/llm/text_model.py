@@ -214,8 +214,8 @@ class Mixer:
     def log_chance(self, inputs: np.ndarray, spelt: bool, bit: np.ndarray) -> np.ndarray:
         _, mixed, cell = self.mix(inputs, spelt)
         refined = np.clip(self.hits / self.seen, 1e-4, 1 - 1e-4).ravel()
-        chance = (_squash(mixed) + refined[cell]) / 2
-        return np.log(np.where(bit == 1, chance, 1 - chance))
+        chance = (_squash(mixed) + refined.take(cell)) / 2
+        return np.log(np.abs(chance + bit - 1))
 
     def learn(self, inputs: np.ndarray, spelt: bool, bit: np.ndarray) -> None:
         gate, mixed, cell = self.mix(inputs, spelt)
@@ -223,12 +223,15 @@ class Mixer:
         self.seen += np.bincount(cell, minlength=cells).reshape(self.seen.shape)
         self.hits += np.bincount(cell, bit, minlength=cells).reshape(self.seen.shape)
         chance = _squash(mixed)
-        error, slope = bit - chance, chance * (1 - chance)
-        for g in np.flatnonzero(np.bincount(gate)):
-            own = np.flatnonzero(gate == g)
-            x = inputs.take(own, axis=1)
-            self.trust[g] += (x * slope.take(own)) @ x.T
-            self.weights[g] += np.linalg.solve(self.trust[g], x @ error.take(own))
+        order = np.argsort(gate.astype(np.uint8), kind="stable")
+        inputs, error, slope = inputs.take(order, axis=1), (bit - chance).take(order), (chance * (1 - chance)).take(order)
+        sizes = np.bincount(gate)
+        for g, end in enumerate(np.cumsum(sizes)):
+            if sizes[g]:
+                own = slice(end - sizes[g], end)
+                x = inputs[:, own]
+                self.trust[g] += (x * slope[own]) @ x.T
+                self.weights[g] += np.linalg.solve(self.trust[g], x @ error[own])
 
     def merge(self, others: list[Mixer]) -> Mixer:
         """One mixer from those of several tasks, each weighing as much as it has learnt."""
