@@ -104,7 +104,12 @@ def build_staging_initial(products_clean: DataFrame, sales_clean: DataFrame, use
     user and product alone, so all other columns of the carts are read once.
     """
     p, s, u = _staging_sides(products_clean, sales_clean, users_clean)
-    pairs = s.select("__user_id", "__product_id").distinct()
+    return _outer_joined(p, s, u, s)
+
+
+def _outer_joined(p: DataFrame, s: DataFrame, u: DataFrame, every_line: DataFrame) -> DataFrame:
+    """``p LEFT JOIN s FULL JOIN u``; products and users count as unsold or without carts only if ``every_line`` lacks them."""
+    pairs = every_line.select("__user_id", "__product_id").distinct()
     buyers = pairs.join(p.select("product_id"), pairs["__product_id"] == p["product_id"], "left_semi").select("__user_id")
     ps = left_join_split(p, s, "product_id", "__product_id", right_keys=pairs.select("__product_id"))
     psu = full_join_split(ps, u, "__user_id", "customer_id", left_keys=buyers)
@@ -119,13 +124,33 @@ def build_staging_sold_only(products_clean: DataFrame, sales_clean: DataFrame, u
     return psu.select(*INITIAL_COLUMNS)
 
 
+def _cleansed(rows: DataFrame) -> DataFrame:
+    """Distinct rows of initial staging, or of some of its columns: coerced, filled by type, title-cased, renamed and masked."""
+    filled = fill_by_type(nan_to_null(coerce(rows, schemas.LAKE_STAGING_TYPES)))
+    cased = filled.withColumns({c: title_case(F.col(c)) for c in TITLE_CASED if c in rows.columns})
+    return mask(cased.withColumnsRenamed(STAGING_RENAMES), [c for c in MASKED if c in rows.columns]).distinct()
+
+
 def build_staging_final(initial: DataFrame) -> DataFrame:
     """Coerce, fill by type, title-case, rename, mask and drop duplicate rows; add empty key columns."""
-    typed = nan_to_null(coerce(initial, schemas.LAKE_STAGING_TYPES))
-    filled = fill_by_type(typed)
-    cased = filled.withColumns({c: title_case(F.col(c)) for c in TITLE_CASED})
-    renamed = mask(cased.withColumnsRenamed(STAGING_RENAMES), MASKED)
-    return add_null_columns(renamed.distinct(), KEY_COLUMNS).select(*FINAL_COLUMNS)
+    return add_null_columns(_cleansed(initial), KEY_COLUMNS).select(*FINAL_COLUMNS)
+
+
+def build_staging_final_from(products_clean: DataFrame, sales_clean: DataFrame, users_clean: DataFrame) -> DataFrame:
+    """``build_staging_final`` of ``build_staging_initial``, without comparing whole rows of ordinary sales.
+
+    Lines of a known user, with no id missing or 0, carry the ids of all three
+    documents.  So they are cleansed and freed of duplicates before they are
+    joined, while rows are short.  Only other rows can equal one that was filled
+    up, and are compared as a whole.
+    """
+    p, s, u = _staging_sides(products_clean, sales_clean, users_clean)
+    with_ids = F.coalesce((F.col("sales_id") != 0) & (F.col("__product_id") != 0) & (F.col("__user_id") != 0), F.lit(False))
+    full = s.where(with_ids)
+    others = s.where(~with_ids).unionByName(full.join(u, full["__user_id"] == u["customer_id"], "left_anti"))
+    sales = _cleansed(full).join(_cleansed(u), F.col("__user_id") == F.col("customer_id")) \
+        .join(_cleansed(p), F.col("__product_id") == F.col("product_id"))
+    return add_null_columns(sales, KEY_COLUMNS).select(*FINAL_COLUMNS).unionByName(build_staging_final(_outer_joined(p, others, u, s)))
 
 
 def with_keys(final: DataFrame) -> DataFrame:
@@ -245,7 +270,7 @@ def _clean(documents: dict[str, DataFrame]):
 
 
 def final_staging_of(documents: dict[str, DataFrame]) -> DataFrame:
-    return build_staging_final(build_staging_initial(*_clean(documents)))
+    return build_staging_final_from(*_clean(documents))
 
 
 def staging_final_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import numpy as np
 
 from stellate.operators import best_matches
+from stellate.plans import lake
+from stellate.sources import schemas
 
 
 def test_best_matches_equal_all_products(spark):
@@ -22,3 +24,19 @@ def test_best_matches_of_few_items(spark):
     one = spark.createDataFrame([(7, [1.0, 0.0])], "id bigint, features array<float>")
     two = spark.createDataFrame([(1, [-1.0, 0.0]), (2, [2.0, 5.0])], "id bigint, features array<float>")
     assert [(r["seeker"], [b["item"] for b in r["best"]]) for r in best_matches(one, two, 10).collect()] == [(7, [2, 1])]
+
+
+def test_final_staging_from_short_rows_equals_comparing_whole_rows(spark):
+    # Made-up documents: repeated ones, and ones with id 0 that look like the fill values.
+    place = ("lyon", "main st", 5, "1", ("1.5", "2"))
+    users = spark.createDataFrame([(1, "a@example.org", "a", "x", "1", ("ann", "lee"), place), (1, "a@example.org", "a", "y", "2", ("ANN", "LEE"), place),
+                                   (0, None, None, None, None, None, None), (2, "b@example.org", "b", "x", "1", ("bo", "li"), place)], schemas.STORE_USERS)
+    products = spark.createDataFrame([(1, "mug", "d", "c", 2.0, "i", (4.0, 3)), (1, "mug", "d", "c", 2.0, "i", (4.0, 3)), (0, None, None, None, None, None, None),
+                                      (3, "pen", "d", "c", float("nan"), "i", None)], schemas.STORE_PRODUCTS)
+    day, lines = "2024-01-02T00:00:00.000Z", [(1, 2), (1, 2), (0, 1), (9, 1), (None, None)]
+    carts = spark.createDataFrame([(5, 1, day, lines), (5, 1, day, lines), (5, 0, day, lines), (5, 77, day, lines), (5, 78, day, lines), (5, None, day, lines),
+                                   (0, 0, None, [(0, None), (1, 1)]), (0, 1, day, [(1, 1)])], schemas.STORE_CARTS)
+    clean = lake._clean({"products": products, "users": users, "carts": carts})
+    whole = lake.build_staging_final(lake.build_staging_initial(*clean)).collect()
+    short = lake.build_staging_final_from(*clean).collect()
+    assert sorted(map(repr, short)) == sorted(map(repr, whole)) and len(set(map(repr, short))) == len(short)
