@@ -91,7 +91,8 @@ def _staging_sides(products_clean: DataFrame, sales_clean: DataFrame, users_clea
                            F.col("productId").alias("__product_id"), "quantity", "date", "month", "year")
     u = users_clean.select(F.col("id").alias("customer_id"), "firstname", "lastname", "email", "phone", "username",
                            "password", "city", "street", "number", "zipcode", "geolocation_lat", "geolocation_long")
-    return p, s, u
+    # Hashing users and products lets the lines stream past, so a task needs no room for those of a hot product or user.
+    return p.hint("shuffle_hash"), s, u.hint("shuffle_hash")
 
 
 def build_staging_initial(products_clean: DataFrame, sales_clean: DataFrame, users_clean: DataFrame) -> DataFrame:
@@ -119,9 +120,8 @@ def _outer_joined(p: DataFrame, s: DataFrame, u: DataFrame, every_line: DataFram
 def build_staging_sold_only(products_clean: DataFrame, sales_clean: DataFrame, users_clean: DataFrame) -> DataFrame:
     """Initial staging with inner joins: only sold products bought by known users."""
     p, s, u = _staging_sides(products_clean, sales_clean, users_clean)
-    ps = p.join(s, p["product_id"] == s["__product_id"], "inner")
-    psu = ps.join(u, ps["__user_id"] == u["customer_id"], "inner")
-    return psu.select(*INITIAL_COLUMNS)
+    su = s.join(u, s["__user_id"] == u["customer_id"], "inner")
+    return su.join(p, su["__product_id"] == p["product_id"], "inner").select(*INITIAL_COLUMNS)
 
 
 def _cleansed(rows: DataFrame) -> DataFrame:
@@ -148,8 +148,8 @@ def build_staging_final_from(products_clean: DataFrame, sales_clean: DataFrame,
     with_ids = F.coalesce((F.col("sales_id") != 0) & (F.col("__product_id") != 0) & (F.col("__user_id") != 0), F.lit(False))
     full = s.where(with_ids)
     others = s.where(~with_ids).unionByName(full.join(u, full["__user_id"] == u["customer_id"], "left_anti"))
-    sales = _cleansed(full).join(_cleansed(u), F.col("__user_id") == F.col("customer_id")) \
-        .join(_cleansed(p), F.col("__product_id") == F.col("product_id"))
+    sales = _cleansed(full).join(_cleansed(u).hint("shuffle_hash"), F.col("__user_id") == F.col("customer_id")) \
+        .join(_cleansed(p).hint("shuffle_hash"), F.col("__product_id") == F.col("product_id"))
     return add_null_columns(sales, KEY_COLUMNS).select(*FINAL_COLUMNS).unionByName(build_staging_final(_outer_joined(p, others, u, s)))
 
 

@@ -40,3 +40,9 @@ def test_final_staging_from_short_rows_equals_comparing_whole_rows(spark):
     whole = lake.build_staging_final(lake.build_staging_initial(*clean)).collect()
     short = lake.build_staging_final_from(*clean).collect()
     assert sorted(map(repr, short)) == sorted(map(repr, whole)) and len(set(map(repr, short))) == len(short)
+
+
+def test_staging_joins_hash_users_and_products_and_sort_no_lines(spark, small):
+    for staged in (lake.lake_staging_initial, lake.lake_staging_sold_only):
+        plan = staged(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
