@@ -36,9 +36,10 @@ def test_final_staging_from_short_rows_equals_comparing_whole_rows(spark):
     day, lines = "2024-01-02T00:00:00.000Z", [(1, 2), (1, 2), (0, 1), (9, 1), (None, None)]
     carts = spark.createDataFrame([(5, 1, day, lines), (5, 1, day, lines), (5, 0, day, lines), (5, 77, day, lines), (5, 78, day, lines), (5, None, day, lines),
                                    (0, 0, None, [(0, None), (1, 1)]), (0, 1, day, [(1, 1)])], schemas.STORE_CARTS)
-    clean = lake._clean({"products": products, "users": users, "carts": carts})
+    documents = {"products": products, "users": users, "carts": carts}
+    clean = lake._clean(documents)
     whole = lake.build_staging_final(lake.build_staging_initial(*clean)).collect()
-    short = lake.build_staging_final_from(*clean).collect()
+    short = lake.final_staging_of(documents).collect()
     assert sorted(map(repr, short)) == sorted(map(repr, whole)) and len(set(map(repr, short))) == len(short)
 
 
