@@ -120,15 +120,55 @@ def build_staging_sold_only(products_clean: DataFrame, sales_clean: DataFrame, u
 
 
 def _cleansed(rows: DataFrame) -> DataFrame:
-    """Distinct rows of initial staging, or of some of its columns: coerced, filled by type, title-cased, renamed and masked."""
+    """Rows of initial staging, or of some of its columns: coerced, filled by type, title-cased, renamed and masked."""
     filled = fill_by_type(nan_to_null(coerce(rows, schemas.LAKE_STAGING_TYPES)))
     cased = filled.withColumns({c: title_case(F.col(c)) for c in TITLE_CASED if c in rows.columns})
-    return mask(cased.withColumnsRenamed(STAGING_RENAMES), [c for c in MASKED if c in rows.columns]).distinct()
+    return mask(cased.withColumnsRenamed(STAGING_RENAMES), [c for c in MASKED if c in rows.columns])
 
 
 def build_staging_final(initial: DataFrame) -> DataFrame:
     """Coerce, fill by type, title-case, rename, mask and drop duplicate rows; add empty key columns."""
-    return add_null_columns(_cleansed(initial), KEY_COLUMNS).select(*FINAL_COLUMNS)
+    return add_null_columns(_cleansed(initial).distinct(), KEY_COLUMNS).select(*FINAL_COLUMNS)
+
+
+def _contents(side: DataFrame, key: str, ref: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Which contents, after cleansing, the ids of ``side`` have, and the contents, one row each.
+
+    ``ref`` names a content by its id and a hash of all its columns.  The last
+    value is the ``ref`` of the content that stands for a missing partner.
+    """
+    nothing = side.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in side.schema.fields])
+
+    def named(rows: DataFrame) -> DataFrame:
+        # Cleansing fills plain columns only, so the id inside the record stays as it was.
+        clean = _cleansed(rows.withColumn("__raw", F.struct(F.col(key).alias("id"))))
+        columns = [c for c in clean.columns if c != "__raw"]
+        return clean.select(F.struct(F.col(key).alias("id"), F.xxhash64(*columns).alias("hash")).alias(ref), F.col("__raw.id").alias("__id"), *columns)
+
+    blank = named(nothing).select(f"{ref}.*").first()
+    ids = named(side).select("__id", ref).distinct()
+    return ids, named(side.unionByName(nothing)).drop("__id").distinct(), F.struct(F.lit(blank["id"]).alias("id"), F.lit(blank["hash"]).alias("hash"))
+
+
+def build_staging_final_from(products_clean: DataFrame, sales_clean: DataFrame, users_clean: DataFrame) -> DataFrame:
+    """``build_staging_final`` of ``build_staging_initial``, which compares short rows instead of whole ones.
+
+    Lines first get only references to the contents of their product and user.
+    Duplicates are dropped among these short rows, and then the contents are added.
+    """
+    p, s, u = _staging_sides(products_clean, sales_clean, users_clean)
+    (goods, products, no_product), (people, users, nobody) = _contents(p, "product_id", "__product"), _contents(u, "customer_id", "__user")
+    sale = ["sales_id", "quantity", "date", "month", "year"]
+    no_sale = [F.lit(None).cast(s.schema[c].dataType).alias(c) for c in sale]
+    pairs = s.select("__user_id", "__product_id").distinct()
+    buyers = pairs.join(goods, pairs["__product_id"] == goods["__id"], "left_semi").select("__user_id").distinct()
+    of_goods = s.join(goods.hint("shuffle_hash"), s["__product_id"] == goods["__id"]).drop("__id")
+    lines = of_goods.join(people.hint("shuffle_hash"), of_goods["__user_id"] == people["__id"], "left") \
+        .select("__product", F.coalesce("__user", nobody).alias("__user"), *sale)
+    unsold = goods.join(pairs.select("__product_id").distinct(), F.col("__id") == F.col("__product_id"), "left_anti").select("__product", nobody.alias("__user"), *no_sale)
+    idle = people.join(buyers, F.col("__id") == F.col("__user_id"), "left_anti").select(no_product.alias("__product"), "__user", *no_sale)
+    rows = _cleansed(lines.unionByName(unsold).unionByName(idle)).distinct()
+    return add_null_columns(rows.join(users.hint("shuffle_hash"), "__user").join(products.hint("shuffle_hash"), "__product"), KEY_COLUMNS).select(*FINAL_COLUMNS)
 
 
 def with_keys(final: DataFrame) -> DataFrame:
@@ -151,6 +191,18 @@ def build_staging_keyed(final: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
+NO_DAY = -1 << 31  # stands for a missing date, before all others
+
+
+def _first_day() -> Column:
+    """Earliest sale date of a group (nulls first) as a number, which needs no sorting; see ``_as_day``."""
+    return F.min(F.coalesce(F.unix_date("sale_date"), F.lit(NO_DAY)))
+
+
+def _as_day(number: Column) -> Column:
+    return F.when(number != NO_DAY, F.date_from_unix_date(number))
+
+
 def build_dim_product(final: DataFrame) -> DataFrame:
     """One row per (product_id, product_name); descriptive columns come together from one row."""
     agg = final.groupBy("product_id", "product_name").agg(
@@ -165,9 +217,13 @@ def build_dim_city(final: DataFrame) -> DataFrame:
 
 
 def build_customer_city_key(final: DataFrame) -> DataFrame:
-    """Per customer id, the city of its staging row with the earliest sale date (null dates first)."""
-    earliest = F.min(F.struct(F.col("sale_date").isNotNull().alias("dated"), "sale_date", "city"))
-    agg = final.groupBy("customer_id").agg(earliest.alias("e"))
+    """Per customer id, the city of its staging row with the earliest sale date (null dates first).
+
+    The earliest day of each of its cities comes first: a minimum of numbers is
+    kept in a hash table, while one with texts would sort all staging rows.
+    """
+    days = final.groupBy("customer_id", "city").agg(_first_day().alias("day"))
+    agg = days.groupBy("customer_id").agg(F.min(F.struct("day", "city")).alias("e"))
     return agg.select("customer_id", F.col("e.city").alias("city"), city_key(F.col("e.city")).alias("city_key"))
 
 
@@ -200,11 +256,10 @@ def _sale_lines(final: DataFrame) -> DataFrame:
 
 def build_fact_sale(final: DataFrame) -> DataFrame:
     """One row per (sales_id, customer_key) with the key of the group's earliest sale date (nulls first)."""
-    earliest = F.min(F.struct(F.col("sale_date").isNotNull().alias("dated"), "sale_date"))
-    agg = _sale_lines(final).groupBy("sales_id", "customer_key").agg(earliest.alias("e"))
+    agg = _sale_lines(final).groupBy("sales_id", "customer_key").agg(_first_day().alias("day")).withColumn("day", _as_day(F.col("day")))
     return agg.select(sale_key(F.col("sales_id"), F.col("customer_key")).alias("sale_key"), "sales_id",
                       "customer_key",
-                      F.when(F.col("e.sale_date").isNotNull(), date_key(F.col("e.sale_date"))).alias("date_key"))
+                      F.when(F.col("day").isNotNull(), date_key(F.col("day"))).alias("date_key"))
 
 
 def product_sale_key(final_columns: list[str]) -> Column:
@@ -231,8 +286,7 @@ def build_sale_lines_enriched(final: DataFrame) -> DataFrame:
     from the per-customer city lookup.
     """
     lines = _sale_lines(final)
-    earliest = F.min(F.struct(F.col("sale_date").isNotNull().alias("dated"), "sale_date"))
-    days = lines.groupBy(F.col("sale_key").alias("__sk")).agg(earliest["sale_date"].alias("sale_day"))
+    days = lines.groupBy(F.col("sale_key").alias("__sk")).agg(_as_day(_first_day()).alias("sale_day"))
     lines = lines.join(days, lines["sale_key"] == days["__sk"], "inner").drop("__sk")
     city = build_customer_city_key(final).select(F.col("customer_id").alias("cc_id"), F.col("city").alias("customer_city"))
     out = lookup(lines, city, [("customer_id", "cc_id")], {"customer_city": "customer_city"}, null_safe=False)
@@ -248,7 +302,7 @@ def _clean(documents: dict[str, DataFrame]):
 
 
 def final_staging_of(documents: dict[str, DataFrame]) -> DataFrame:
-    return build_staging_final(build_staging_initial(*_clean(documents)))
+    return build_staging_final_from(*_clean(documents))
 
 
 def staging_final_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 
 from stellate.operators import best_matches
 from stellate.plans import lake
-from stellate.sources import schemas
+from stellate.sources import read_documents, schemas
 
 
 def test_best_matches_equal_all_products(spark):
@@ -47,3 +47,18 @@ def test_staging_joins_hash_users_and_products_and_sort_no_lines(spark, small):
     for staged in (lake.lake_staging_initial, lake.lake_staging_sold_only):
         plan = staged(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def aggregates(frame, kind):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if f"{kind}Aggregate" in line]
+
+
+def test_final_staging_never_compares_whole_rows(spark, small):
+    found = aggregates(lake.final_staging_of(read_documents(spark, small)), "Hash")
+    assert found and not any("description#" in line and "sales_id#" in line for line in found)
+
+
+def test_first_days_are_found_without_sorting_lines(spark, small):
+    assert not any("sale_date" in line for build in (lake.lake_customer_city_key, lake.lake_fact_sale, lake.lake_sale_lines)
+                   for line in aggregates(build(spark, small), "Sort"))
