@@ -3,7 +3,7 @@
 import numpy as np
 
 from stellate.operators import best_matches
-from stellate.plans import lake
+from stellate.plans import lake, sales
 from stellate.sources import read_documents, schemas
 
 
@@ -62,3 +62,7 @@ def test_final_staging_never_compares_whole_rows(spark, small):
 def test_first_days_are_found_without_sorting_lines(spark, small):
     assert not any("sale_date" in line for build in (lake.lake_customer_city_key, lake.lake_fact_sale, lake.lake_sale_lines)
                    for line in aggregates(build(spark, small), "Sort"))
+
+
+def test_revenue_of_products_is_summed_without_sorting_lines(spark, small):
+    assert not any("sum(" in line for line in aggregates(sales.top_products_per_category(spark, small), "Sort"))
