@@ -69,7 +69,8 @@ def evaluate_recommendations(purchases: DataFrame, users: DataFrame, products: D
     dealt = known.join(last, "user_id", "left")
     earlier = materialise(dealt.where("last is null or day < last").drop("last"))
     units = F.coalesce("quantity", F.lit(1))
-    ranked = recommend(earlier.where(units > 0).groupBy("user_id", "product_id").agg(F.sum(units).cast("float").alias("units")), users, products, top)
+    ranked = recommend(earlier.where(units > 0).groupBy("user_id", "product_id").agg(F.sum(units).cast("float").alias("units")), users, products, top,
+                       only=materialise(last.select("user_id")))
     buyers = earlier.select("user_id", "product_id").distinct().groupBy("product_id").count()
     popular = [r["product_id"] for r in products.join(buyers, "product_id", "left").orderBy(
         F.coalesce("count", F.lit(0)).desc(), "product_id").limit(top).collect()]

@@ -3,7 +3,7 @@
 import numpy as np
 
 from stellate.operators import best_matches
-from stellate.plans import lake, sales
+from stellate.plans import lake, models, sales
 from stellate.sources import read_documents, schemas
 
 
@@ -66,3 +66,12 @@ def test_first_days_are_found_without_sorting_lines(spark, small):
 
 def test_revenue_of_products_is_summed_without_sorting_lines(spark, small):
     assert not any("sum(" in line for line in aggregates(sales.top_products_per_category(spark, small), "Sort"))
+
+
+def test_recommendations_for_some_users_are_those_among_all(spark):
+    prefs = spark.createDataFrame([(u, p, float(1 + u * p % 3)) for u in range(1, 13) for p in range(1, 9) if (u + p) % 3], "user_id bigint, product_id bigint, units float")
+    users, products = (spark.range(1, n).toDF(c) for n, c in ((15, "user_id"), (12, "product_id")))
+    only = spark.createDataFrame([(2,), (14,)], "user_id bigint")
+    picks = lambda frame: sorted((r["user_id"], r["rank"], r["product_id"]) for r in frame.collect())
+    every = picks(models.recommend(prefs, users, products, top=4))
+    assert picks(models.recommend(prefs, users, products, top=4, only=only)) == [x for x in every if x[0] in (2, 14)]
