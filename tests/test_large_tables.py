@@ -1,10 +1,11 @@
 """Forms that stay exact while they avoid comparing every pair or every whole row."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stellate.operators import best_matches
 from stellate.plans import lake, models, sales
-from stellate.sources import read_documents, schemas
+from stellate.sources import read_documents, schemas, write_table
 
 
 def test_best_matches_equal_all_products(spark):
@@ -75,3 +76,9 @@ def test_recommendations_for_some_users_are_those_among_all(spark):
     picks = lambda frame: sorted((r["user_id"], r["rank"], r["product_id"]) for r in frame.collect())
     every = picks(models.recommend(prefs, users, products, top=4))
     assert picks(models.recommend(prefs, users, products, top=4, only=only)) == [x for x in every if x[0] in (2, 14)]
+
+
+def test_stored_keys_take_little_more_than_their_information(spark, tmp_path):
+    keys = spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("key"))
+    write_table(keys, str(tmp_path / "keys"))
+    assert sum(f.stat().st_size for f in (tmp_path / "keys").glob("*.parquet")) < 20 * 200_000
