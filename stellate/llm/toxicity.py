@@ -10,8 +10,8 @@ their sum, density and peak, fitted on documents that the field has not seen,
 turns these into the document's score; the likely words are its spans.
 
 The field is fitted on a sample of labelled documents of a stated size
-(``SampleSize``), in the process that builds the job.  The model has a fixed
-size and travels with the tasks that score all rows, whole texts, in one pass
+(``SampleSize``), in one task, so the process that builds the job needs no room
+for texts.  The model has a fixed size and travels with the tasks that score all rows, whole texts, in one pass
 without a shuffle.
 """
 
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm.blocks import text_blocks
+from stellate.llm.storage import fetched
 from stellate.sources import read_source
 
 WORD = re.compile(r"\w+")
@@ -195,12 +196,22 @@ def fit_toxicity(labelled: DataFrame, size: SampleSize = SampleSize()) -> ToxicM
     """Fit on a sample of ``labelled`` (text, toxic), chosen by hash; rows with a null in either are left out."""
     rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    class_sizes = counts.get(0, 0), counts.get(1, 0)
     short = rows.where(F.length("text") <= size.chars)
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    picked = [short.where(f"toxic = {k}").where(place < n / max(1, counts.get(k, 0))).limit(n).collect()
-              for k, n in ((0, size.clean), (1, size.toxic))]
-    sample = [r for part in picked for r in part]
-    return fit([r["text"] for r in sample], [r["toxic"] for r in sample], (counts.get(0, 0), counts.get(1, 0)))
+    clean, toxic = (short.where(f"toxic = {k}").where(place < n / max(1, counts.get(k, 0))).orderBy(place, "text").limit(n)
+                    for k, n in ((0, size.clean), (1, size.toxic)))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())])).to_pydict()
+        parts = vars(fit(sample["text"], sample["toxic"], class_sizes))
+        yield pa.RecordBatch.from_arrays([pa.array([x.tolist()], pa.list_(pa.float64())) for x in parts.values()], list(parts))
+
+    names = [f.name for f in dataclasses.fields(ToxicModel)]
+    found = fetched(clean.union(toxic).coalesce(1).mapInArrow(fitted, ", ".join(f"{name} array<double>" for name in names)))
+    if not found.num_rows:  # a sample without rows may have no task
+        return fit([], [], class_sizes)
+    return ToxicModel(*(found[name].combine_chunks().flatten().to_numpy() for name in names))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:

@@ -89,6 +89,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(0 <= found[i]["score"] < 0.5 for i, *_ in ODD) and r
 
 
+def test_toxicity_is_fitted_in_a_task(spark, monkeypatch):
+    fit = lambda texts, toxic, class_sizes: toxicity.ToxicModel(np.array([os.getpid(), len(texts), sum(toxic)]), np.array(class_sizes), np.zeros(4))
+    monkeypatch.setattr(toxicity, "fit", fit)
+    labelled = spark.createDataFrame([(prose(i), i % 3 // 2) for i in range(30)] + [(None, 1), ("word", None)], "text string, toxic int")
+    model = toxicity.fit_toxicity(labelled)
+    assert model.weights[0] != os.getpid() and model.weights[1:].tolist() == [30, 10] and model.chain.tolist() == [20, 10]
+    assert toxicity.fit_toxicity(labelled.where("false")).chain.tolist() == [0, 0]
+
+
 def test_marginals_equal_enumeration():
     odds, chain = np.array([0.3, -1.0, 2.0, 0.5]), np.array([-0.7, 0.2, 0.4])
     step = {(0, 0): 0.0, (0, 1): chain[0], (1, 0): chain[1], (1, 1): chain[2]}
