@@ -1,11 +1,14 @@
 """Forms that stay exact while they avoid comparing every pair or every whole row."""
 
+import json
+
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stellate.operators import best_matches
-from stellate.plans import lake, models, sales
-from stellate.sources import read_documents, schemas, write_table
+from stellate.plans import lake, models, retail, sales
+from stellate.sources import read_documents, read_retail, schemas, write_table
 
 
 def test_best_matches_equal_all_products(spark):
@@ -82,3 +85,26 @@ def test_stored_keys_take_little_more_than_their_information(spark, tmp_path):
     keys = spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("key"))
     write_table(keys, str(tmp_path / "keys"))
     assert sum(f.stat().st_size for f in (tmp_path / "keys").glob("*.parquet")) < 20 * 200_000
+
+
+def moved_keys(frame):
+    """Types of the key columns with which sales lines leave their task."""
+    def walk(node):
+        schema = StructType.fromJson(json.loads(node.schema().json()))
+        if "Exchange" in node.nodeName() and "TransactionID" in schema.names:
+            yield from ((f.name, f.dataType.typeName()) for f in schema.fields if f.name.endswith("_key"))
+        for i in range(node.children().size()):
+            yield from walk(node.children().apply(i))
+    return set(walk(frame._jdf.queryExecution().executedPlan().initialPlan()))
+
+
+def test_sales_lines_carry_short_keys_through_shuffles(spark, small):
+    raw = read_retail(spark, small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keyed = retail.build_keyed_sales_staging(raw["transactions"], raw["customers"], raw["products"])
+    try:
+        assert moved_keys(keyed) == {("customer_key", "binary")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored = spark.createDataFrame(keyed.limit(50).collect(), keyed.schema)
+    assert moved_keys(retail.build_fact_from_keyed_staging(stored)) == {(f"{c}_key", "binary") for c in ("customer", "product", "date")}
