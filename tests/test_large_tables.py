@@ -108,3 +108,17 @@ def test_sales_lines_carry_short_keys_through_shuffles(spark, small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     stored = spark.createDataFrame(keyed.limit(50).collect(), keyed.schema)
     assert moved_keys(retail.build_fact_from_keyed_staging(stored)) == {(f"{c}_key", "binary") for c in ("customer", "product", "date")}
+
+
+def test_tables_are_written_by_tasks_that_read_little(spark, tmp_path):
+    numbers = spark.range(0, 5_000_000, 1, 1).select(F.xxhash64("id").alias("number"))  # 40 MB that can't be compressed
+    numbers.write.option("parquet.block.size", 4 << 20).parquet(f"{tmp_path}/source")
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = [spark.conf.get(name) for name in names]
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        audit = write_table(spark.read.parquet(f"{tmp_path}/source"), f"{tmp_path}/stored")
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert audit.rows == 5_000_000 and len(list((tmp_path / "stored").glob("*.parquet"))) == 2
+    assert [spark.conf.get(name) for name in names] == before
