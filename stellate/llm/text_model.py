@@ -303,7 +303,7 @@ def train(docs: DataFrame, code: WordCode, tokens: int) -> TextModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * slots_in_all(slot_bits), np.int32)
-        for _, texts in text_blocks(batches):
+        for _, texts in text_blocks(batches, 1 << 22):
             for slots, _, bit, _ in decisions(sent.value, slot_bits, read_tokens(sent.value, texts)):
                 np.add.at(counts, (2 * slots + bit).ravel(), np.int32(1))
         rows = counts.reshape(-1, SLOTS_PER_ROW, 2)
@@ -327,7 +327,7 @@ def train(docs: DataFrame, code: WordCode, tokens: int) -> TextModel:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer()
-        for _, texts in text_blocks(batches):
+        for _, texts in text_blocks(batches, 1 << 22):
             for inputs, spelt, bit, _ in untaught.value.inputs(read_tokens(untaught.value.code, texts), True):
                 mixer.learn(inputs, spelt, bit)
         yield pa.RecordBatch.from_arrays([pa.array([x.ravel().tolist()]) for x in vars(mixer).values()], list(vars(mixer)))
@@ -365,7 +365,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     smoothed = tokens + 0.1 * (words + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in text_blocks(batches):
+        for keys, texts in text_blocks(batches, 1 << 22):
             found = read_tokens(model.value.code, texts)
             coded = found.number != OTHER
             times = known[found.number]

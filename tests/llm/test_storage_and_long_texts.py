@@ -2,10 +2,12 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stellate.llm import storage, tokenizer, warc
+from stellate.llm.blocks import text_blocks
 
 
 def shuffle_files(spark):
@@ -37,3 +39,8 @@ def test_a_million_blanks_are_encoded():
     encoder = tokenizer.load_encoder(tokenizer.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     ids = encoder.encode("a" + " " * 1_100_000 + "b")
     assert encoder.widths[ids].sum() == 1_100_002
+
+
+def test_texts_are_read_a_million_characters_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": ["a" * 600_000, "b" * 600_000, None, "c" * 600_000]})
+    assert [(ids, [len(t) for t in texts]) for ids, texts in text_blocks(iter([batch]))] == [([1, 2], [600_000] * 2), ([3, 4], [0, 600_000])]
